@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from souk.operators import blogs as BW
+from souk.operators import categories as CW
 from souk.operators import content as B
 from souk.sources.tables import load_tables
 
@@ -22,3 +24,70 @@ def search_blogs(spark: SparkSession, path: str) -> DataFrame:
 
 def search_page_counts(spark: SparkSession, path: str) -> DataFrame:
     return B.search_page_counts(load_tables(spark, path, ["blog_posts", "users"]))
+
+
+def blog_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Documents of stored and newly published posts; links come from the log's uploads and edits."""
+    t = load_tables(spark, path, ["api_calls", "blog_posts", "users", "categories"])
+    posts, links = blogs_after_log(t)
+    return B.blog_documents(t.replace(blog_posts=posts), links)
+
+
+def blogs_in_category(spark: SparkSession, path: str) -> DataFrame:
+    """First page of posts in the 'others' category after the log's uploads and edits."""
+    t = load_tables(spark, path, ["api_calls", "blog_posts", "users", "categories"])
+    posts, links = blogs_after_log(t)
+    return B.blogs_in_category(t.replace(blog_posts=posts), links, slug="others")
+
+
+def blogs_after_log(t):
+    """Posts and post-category links after the log's uploads and edits (the snapshot has no links)."""
+    published = BW.publish_blogs(t)
+    with_new = t.replace(blog_posts=published["blog_posts"])
+    edited = BW.edit_blogs(with_new, links=published["blog_categories"])
+    return edited["blog_posts"], edited["blog_categories"]
+
+
+def publish_blogs(spark: SparkSession, path: str) -> DataFrame:
+    return BW.publish_blogs(load_tables(spark, path, ["api_calls", "users", "blog_posts", "categories"])).report
+
+
+def edit_blogs(spark: SparkSession, path: str) -> DataFrame:
+    return BW.edit_blogs(load_tables(spark, path, ["api_calls", "users", "blog_posts", "categories"])).report
+
+
+def delete_blogs(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path, ["api_calls", "blog_posts", "products"])
+    return BW.delete_blogs(t).report
+
+
+def orphaned_images(spark: SparkSession, path: str) -> DataFrame:
+    return BW.orphaned_images(load_tables(spark, path, ["api_calls", "blog_posts", "products"]))
+
+
+def create_categories(spark: SparkSession, path: str) -> DataFrame:
+    return CW.create_categories(load_tables(spark, path, ["api_calls", "users", "categories"])).report
+
+
+def request_categories(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path, ["api_calls", "users", "sellers", "categories"])
+    return CW.request_categories(t).report
+
+
+def approve_category_requests(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path, ["api_calls", "users", "sellers", "categories"])
+    return CW.approve_category_requests(t).report
+
+
+def reject_category_requests(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path, ["api_calls", "users", "sellers", "categories"])
+    return CW.reject_category_requests(t).report
+
+
+def pending_category_requests(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path, ["api_calls", "users", "sellers", "categories"])
+    return CW.pending_category_requests(t)
+
+
+def deactivate_categories(spark: SparkSession, path: str) -> DataFrame:
+    return CW.deactivate_categories(load_tables(spark, path, ["api_calls", "users", "categories"])).report

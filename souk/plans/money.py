@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from souk.operators import payouts as P
 from souk.operators import settlement as M
 from souk.sources.calls import call_log_summary
 from souk.sources.tables import load_tables
@@ -66,3 +67,23 @@ def cancel_checkouts(spark: SparkSession, path: str) -> DataFrame:
 
 def release_earnings(spark: SparkSession, path: str) -> DataFrame:
     return M.release_earnings(load_tables(spark, path, ["checkouts", "order_lines", "seller_wallets"])).report
+
+
+def request_withdrawals(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path, ["api_calls", "sellers", "seller_wallets", "withdrawal_requests"])
+    return P.request_withdrawals(t).report
+
+
+def decide_withdrawals(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path, ["api_calls", "users", "withdrawal_requests", "sellers", "seller_wallets"])
+    return P.decide_withdrawals(t).report
+
+
+def apply_transfer_results(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path, ["api_calls", "users", "withdrawal_requests", "sellers", "seller_wallets"])
+    return P.apply_transfer_results(t).report
+
+
+def reconcile_wallets(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path, ["checkouts", "order_lines", "withdrawal_requests", "seller_wallets", "sellers"])
+    return P.reconcile_wallets(t)
