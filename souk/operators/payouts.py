@@ -439,3 +439,127 @@ WHERE NOT has_wallet OR stored_pending IS DISTINCT FROM rebuilt_pending
    OR stored_available IS DISTINCT FROM rebuilt_available OR stored_reserved IS DISTINCT FROM rebuilt_reserved
    OR stored_lifetime_sales IS DISTINCT FROM rebuilt_lifetime_sales
 """
+
+
+def withdrawal_cycle(t: Tables, api_calls: DataFrame | None = None) -> Result:
+    """Run requests, admin decisions and transfer results together in seq order.
+
+    Decisions and transfer results concern stored requests only (a new
+    request's id cannot appear in the log), so they are judged first. Their
+    effects become per-seller events (refunds to available, requests closing)
+    and every request call sees the running balance and open-request count
+    as of its seq, through one window per seller over calls and events.
+    """
+    log = api_calls if api_calls is not None else t.api_calls
+    decisions = judge_decisions(t, log)
+    results = judge_transfer_results(t, log, decisions)
+    reqs = t.withdrawal_requests.select(F.col("id").alias("request_id"), "seller_id", "amount")
+    decided = decisions.where(F.col("outcome").isin("approved", "rejected")).select(
+        "request_id", "seq", "received_at", "outcome")
+    finished = results.where(F.col("outcome").isin("paid", "failed")).select(
+        "request_id", "seq", "received_at", "outcome", "reference", "transfer_code", "error", "recipient")
+    zero = F.lit(0).cast(MONEY)
+    events = decided.unionByName(finished.select("request_id", "seq", "received_at", "outcome")).join(reqs, "request_id")
+    events = events.select(
+        "seller_id", "seq",
+        F.when(F.col("outcome").isin("rejected", "failed"), F.col("amount")).otherwise(zero).alias("d_available"),
+        F.when(F.col("outcome").isin("rejected", "failed", "paid"), F.lit(-1)).otherwise(F.lit(0)).alias("d_open"),
+        F.lit(None).cast("string").alias("call_id"),
+    )
+    calls = K.distinct_calls(log, K.WITHDRAWAL_REQUEST).select(
+        "call_id", "seq", "received_at", "actor_id", _money_amount(F.col("v"), "$.amount").alias("amount")
+    ).join(seller_of_user(t), "actor_id", "left")
+    timeline = calls.where(F.col("seller_id").isNotNull()).select(
+        "seller_id", "seq", zero.alias("d_available"), F.lit(0).alias("d_open"), "call_id"
+    ).unionByName(events)
+    w = Window.partitionBy("seller_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    asof = timeline.select(
+        "call_id", F.coalesce(F.sum("d_available").over(w), zero).alias("refunded"),
+        F.coalesce(F.sum("d_open").over(w), F.lit(0)).alias("closed"),
+    ).where(F.col("call_id").isNotNull())
+    open0 = t.withdrawal_requests.where(F.col("status").isin(*OPEN_STATUSES)).groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("open0"))
+    wallets = t.seller_wallets.select(
+        "seller_id", F.lit(True).alias("has_wallet"),
+        F.coalesce("available_balance", F.lit(0).cast(MONEY)).alias("available0"),
+    )
+    judged = (
+        calls.join(asof, "call_id", "left").join(wallets, "seller_id", "left").join(open0, "seller_id", "left")
+        .withColumn("available", F.col("available0") + F.coalesce("refunded", zero))
+        .withColumn("open_before", (F.coalesce("open0", F.lit(0)) + F.coalesce("closed", F.lit(0))) > 0)
+    )
+    pre = (
+        F.when(F.col("amount").isNull(), "invalid_amount")
+        .when(F.col("seller_id").isNull(), "not_a_seller")
+        .when(F.col("is_verified") == F.lit(False), "not_verified")
+        .when(F.col("has_wallet").isNull(), "no_wallet")
+    )
+    judged = judged.withColumn("pre", pre)
+    eligible = F.col("pre").isNull() & ~F.col("open_before") & (F.col("amount") <= F.col("available"))
+    firsts = judged.where(eligible).groupBy("seller_id").agg(
+        F.min_by(F.struct("seq", "amount"), F.col("seq")).alias("first")
+    ).select("seller_id", F.col("first.seq").alias("accepted_seq"), F.col("first.amount").alias("accepted_amount"))
+    judged = judged.join(firsts, "seller_id", "left")
+    after = F.coalesce(F.col("accepted_seq") < F.col("seq"), F.lit(False))
+    balance = F.col("available") - F.when(after, F.col("accepted_amount")).otherwise(F.lit(0))
+    outcome = F.coalesce(
+        F.col("pre"),
+        F.when(balance < F.col("amount"), "insufficient_balance")
+        .when(F.col("open_before") | after, "open_request_exists").otherwise("accepted"),
+    )
+    judged = judged.withColumn("outcome", outcome)
+    new_requests = judged.where(F.col("outcome") == "accepted").select(
+        derived_id("withdrawal_request", "call_id").alias("id"), "seller_id", "amount",
+        F.lit("pending").alias("status"), F.col("received_at").cast("timestamp_ntz").alias("created_at"),
+        F.lit(None).cast("timestamp_ntz").alias("approved_at"), F.lit(None).cast("timestamp").alias("processed_at"),
+        F.lit(None).cast("string").alias("failure_reason"), F.lit(None).cast("string").alias("gateway_reference"),
+        F.lit(None).cast("string").alias("gateway_transfer_code"),
+    )
+    last = decided.select("request_id", F.col("outcome").alias("decision"), F.col("received_at").alias("decided_at")) \
+        .join(finished.select("request_id", F.col("outcome").alias("result"), F.col("received_at").alias("done_at"),
+                              "reference", "transfer_code", "error"), "request_id", "full_outer")
+    stored = t.withdrawal_requests.join(last.withColumnRenamed("request_id", "id"), "id", "left")
+    status = (
+        F.when(F.col("result") == "paid", "paid").when(F.col("result") == "failed", "failed")
+        .when(F.col("decision") == "rejected", "rejected").when(F.col("decision") == "approved", "processing")
+        .otherwise(F.col("status"))
+    )
+    requests_after = (
+        stored.withColumn("status", status)
+        .withColumn("processed_at", F.coalesce("done_at", F.when(F.col("decision") == "rejected", F.col("decided_at")),
+                                               "processed_at"))
+        .withColumn("failure_reason", F.when(F.col("result") == "failed",
+                                             F.coalesce("error", F.lit("transfer failed"))).otherwise(F.col("failure_reason")))
+        .withColumn("gateway_reference", F.when(F.col("result") == "paid", F.col("reference")).otherwise(F.col("gateway_reference")))
+        .withColumn("gateway_transfer_code",
+                    F.when(F.col("result") == "paid", F.col("transfer_code")).otherwise(F.col("gateway_transfer_code")))
+        .select(*t.withdrawal_requests.columns)
+        .unionByName(new_requests)
+    )
+    from souk.operators.reports import payouts_from_requests
+
+    payouts = payouts_from_requests(requests_after)
+    reserved = requests_after.where(F.col("status").isin(*OPEN_STATUSES)).groupBy("seller_id").agg(
+        F.sum("amount").alias("reserved"))
+    moves = events.groupBy("seller_id").agg(F.sum("d_available").alias("refunds"))
+    taken = new_requests.groupBy("seller_id").agg(F.sum("amount").alias("taken"))
+    balances = (
+        t.seller_wallets.select("seller_id", "available_balance", "reserved_balance")
+        .join(moves, "seller_id", "left").join(taken, "seller_id", "left").join(reserved, "seller_id", "left")
+        .select(
+            "seller_id",
+            (F.col("available_balance") + F.coalesce("refunds", zero) - F.coalesce("taken", zero))
+            .cast("decimal(22,2)").alias("available_balance"),
+            F.coalesce("reserved", zero).cast("decimal(22,2)").alias("reserved_balance"),
+        )
+    )
+    report = judged.select("call_id", "seq", "seller_id", "amount", "outcome").unionByName(
+        decisions.select("call_id", "seq", F.lit(None).cast("string").alias("seller_id"),
+                         F.lit(None).cast(MONEY).alias("amount"), "outcome")
+    ).unionByName(
+        results.select("call_id", "seq", "seller_id", F.lit(None).cast(MONEY).alias("amount"), "outcome")
+    )
+    return Result("balances", balances=balances, withdrawal_requests=requests_after, seller_payouts=payouts,
+                  calls=report, ledger=withdrawal_debits(requests_after.join(
+                      finished.where(F.col("outcome") == "paid").select(F.col("request_id").alias("id")), "id",
+                      "left_semi")))

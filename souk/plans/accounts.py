@@ -32,3 +32,9 @@ def check_unique(spark: SparkSession, path: str) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, path: str) -> DataFrame:
     return Q.check_foreign_keys(load_tables(spark, path, SNAPSHOT_TABLES))
+
+
+def assign_payout_accounts(spark: SparkSession, path: str) -> DataFrame:
+    """Bank verification calls resolved against accounts the gateway already resolved for stored sellers."""
+    t = load_tables(spark, path, ["api_calls", "sellers", "users"])
+    return A.assign_payout_accounts(t, A.known_resolutions(t)).report

@@ -87,3 +87,8 @@ def apply_transfer_results(spark: SparkSession, path: str) -> DataFrame:
 def reconcile_wallets(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path, ["checkouts", "order_lines", "withdrawal_requests", "seller_wallets", "sellers"])
     return P.reconcile_wallets(t)
+
+
+def withdrawal_cycle(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path, ["api_calls", "sellers", "seller_wallets", "withdrawal_requests", "users"])
+    return P.withdrawal_cycle(t).report
