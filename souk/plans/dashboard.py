@@ -38,24 +38,37 @@ def admin_dashboard_parts(t: Tables) -> dict[str, DataFrame]:
     }
 
 
+def export_parts(spark: SparkSession, parts: dict[str, DataFrame], out: str, threads: int = 4) -> dict[str, int]:
+    """Write each part as JSON, several at once, counting its rows while it is written.
+
+    Each write is its own Spark job; submitting them from a few threads lets
+    the scheduler run small parts side by side. ``observe`` counts rows as
+    part of the write, so no second pass over the exports is needed.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    from pyspark.sql import Observation
+
+    def write(item):
+        name, part = item
+        seen = Observation(f"rows_{name}")
+        export_json(part.observe(seen, F.count(F.lit(1)).alias("rows")), os.path.join(out, name))
+        return name, int(seen.get["rows"])
+
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        return dict(pool.map(write, parts.items()))
+
+
 def admin_dashboard(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     """Export every part as JSON (nulls and empty arrays kept) and report each part's row count.
 
-    The tables are read once per part from the same files; parts are never
-    collected into one row. Row counts come back from the written exports.
+    All parts read the same table files; parts are never collected into one row.
     """
     t = load_tables(spark, path, ADMIN_TABLES)
     out = out or run_folder(spark, "admin-dashboard")
-    counts = []
-    for name, part in admin_dashboard_parts(t).items():
-        target = os.path.join(out, name)
-        export_json(part, target)
-        counts.append(spark.read.text(target).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("part"), "rows"))
-    result = counts[0]
-    for c in counts[1:]:
-        result = result.unionByName(c)
-    return result
+    parts = admin_dashboard_parts(t)
+    counts = export_parts(spark, parts, out)
+    return spark.createDataFrame([(name, counts[name]) for name in parts], "part string, rows bigint")
 
 
 

@@ -78,13 +78,14 @@ CALL_COLUMNS = ["call_id", "seq", "received_at", "occurred_at", "actor_id", "rou
 def distinct_calls(api_calls: DataFrame, *routes: str) -> DataFrame:
     """One row per call on the given routes (all routes when none), with the parsed body as ``v``.
 
-    ``dropDuplicates`` aggregates partially before its shuffle, so a call
-    redelivered many times collapses on the map side.
+    Copies of a call are exact, so ``distinct`` yields one row per call id;
+    it plans as a hash aggregate that combines partially before its
+    shuffle, so a call redelivered many times collapses on the map side.
     """
     calls = api_calls
     if routes:
         calls = calls.where(F.col("route").isin(*routes))
-    return calls.dropDuplicates(["call_id"]).withColumn("v", J.parse_body("body"))
+    return calls.select(*CALL_COLUMNS).distinct().withColumn("v", J.parse_body("body"))
 
 
 def command_table(api_calls: DataFrame, route: str) -> DataFrame:

@@ -55,18 +55,40 @@ def table_path(path: str, name: str) -> str:
     return f"{path.rstrip('/')}/{name}.parquet"
 
 
+# Locations already validated in this process, by (location, modification time).
+_VALIDATED: set[tuple[str, int]] = set()
+
+
+def _modified(spark: SparkSession, location: str) -> int:
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(location)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    return int(fs.getFileStatus(jpath).getModificationTime())
+
+
+def validate_table(spark: SparkSession, location: str, name: str) -> None:
+    """Fail, naming the table, when the file's columns or types differ from the declaration.
+
+    A location is checked once per modification time: the footer read is a
+    Spark job, and repeated jobs over unchanged files need not repeat it.
+    """
+    declared = SCHEMAS[name]
+    stamp = (location, _modified(spark, location))
+    if stamp in _VALIDATED:
+        return
+    found = spark.read.parquet(location).schema
+    if _shape(found) != _shape(declared):
+        raise SchemaMismatch(
+            f"table {name}: file schema {found.simpleString()} differs from declared {declared.simpleString()}"
+        )
+    _VALIDATED.add(stamp)
+
+
 def read_table(spark: SparkSession, path: str, name: str, validate: bool = True) -> DataFrame:
     """Read one table with its declared schema, failing on a schema difference."""
-    declared = SCHEMAS[name]
     location = table_path(path, name)
     if validate:
-        found = spark.read.parquet(location).schema
-        if _shape(found) != _shape(declared):
-            raise SchemaMismatch(
-                f"table {name}: file schema {found.simpleString()} "
-                f"differs from declared {declared.simpleString()}"
-            )
-    return spark.read.schema(declared).parquet(location)
+        validate_table(spark, location, name)
+    return spark.read.schema(SCHEMAS[name]).parquet(location)
 
 
 def load_tables(
