@@ -383,3 +383,66 @@ WITH ranked AS (
 SELECT user_id, rank::INTEGER AS rank, id AS checkout_id, total_amount, payment_status, order_status, created_at
 FROM ranked WHERE rank <= 10
 """
+
+
+PURCHASE_ITEM = (
+    "array<struct<order_id:string,product_id:string,product_name:string,"
+    "product_image:struct<url:string,public_id:string>,quantity:int,unit_price:decimal(12,2),"
+    "subtotal:decimal(12,2),seller:struct<id:string,store_name:string>,"
+    "review:struct<id:string,rating:int,review:string,created_at:timestamp_ntz>,has_review:boolean>>"
+)
+
+
+def purchase_history(t: Tables, users: DataFrame | None = None) -> DataFrame:
+    """One row per paid checkout with lines: header, date and its products with the buyer's own review.
+
+    ``review`` is the buyer's review of that product, NULL (not a struct of
+    NULLs) when there is none. Lines need their product and seller; products
+    are sorted by line id. Checkouts are newest first by ``checkout_date``.
+    """
+    paid = t.checkouts.where(F.col("payment_status") == "paid")
+    if users is not None:
+        paid = paid.join(users.select("user_id"), "user_id", "left_semi")
+    heads = paid.select(F.col("id").alias("checkout_id"), "user_id", "total_amount", "payment_status",
+                        "order_status", F.col("created_at").alias("checkout_date"))
+    products = t.products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"),
+                                 F.col("featured_image").alias("product_image"))
+    sellers = t.sellers.select(F.col("id").alias("seller_id"), "store_name")
+    own = t.reviews.select(
+        "user_id", "product_id",
+        F.struct(F.col("id"), "rating", "review", "created_at").alias("own_review"),
+    )
+    lines = (
+        t.order_lines.join(heads.select("checkout_id", "user_id"), "checkout_id")
+        .join(products, "product_id").join(sellers, "seller_id")
+        .join(own, ["user_id", "product_id"], "left")
+    )
+    item = F.struct(
+        F.col("id").alias("order_id"), "product_id", "product_name", "product_image", "quantity", "unit_price",
+        "subtotal", F.struct(F.col("seller_id").alias("id"), "store_name").alias("seller"),
+        F.col("own_review").alias("review"), F.col("own_review").isNotNull().alias("has_review"),
+    )
+    items = lines.groupBy("checkout_id").agg(F.array_sort(F.collect_list(item)).alias("products"))
+    return heads.join(items, "checkout_id").select(
+        "checkout_id", "user_id", "total_amount", "payment_status", "order_status", "checkout_date", "products"
+    )
+
+
+PURCHASE_HISTORY_SQL = """
+WITH lines AS (
+  SELECT o.checkout_id,
+         struct_pack(order_id := o.id, product_id := o.product_id, product_name := p.name,
+                     product_image := p.featured_image, quantity := o.quantity, unit_price := o.unit_price,
+                     subtotal := o.subtotal, seller := struct_pack(id := s.id, store_name := s.store_name),
+                     review := CASE WHEN r.id IS NOT NULL THEN struct_pack(id := r.id, rating := r.rating,
+                                    review := r.review, created_at := r.created_at) END,
+                     has_review := r.id IS NOT NULL) AS item, o.id AS oid
+  FROM order_lines o JOIN checkouts c ON c.id = o.checkout_id AND c.payment_status = 'paid'
+  JOIN products p ON p.id = o.product_id JOIN sellers s ON s.id = o.seller_id
+  LEFT JOIN reviews r ON r.user_id = c.user_id AND r.product_id = o.product_id
+)
+SELECT c.id AS checkout_id, c.user_id, c.total_amount, c.payment_status, c.order_status, c.created_at AS checkout_date,
+       list(l.item ORDER BY l.oid) AS products
+FROM checkouts c JOIN lines l ON l.checkout_id = c.id
+GROUP BY c.id, c.user_id, c.total_amount, c.payment_status, c.order_status, c.created_at
+"""

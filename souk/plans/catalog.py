@@ -108,3 +108,8 @@ def rating_changes_batch(spark: SparkSession, path: str) -> DataFrame:
 def cascade_delete(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path, ["products", "product_categories", "reviews", "order_lines"])
     return Q.cascade_delete(t).report
+
+
+def purchase_history(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path, ["checkouts", "order_lines", "products", "sellers", "reviews"])
+    return C.purchase_history(t)

@@ -21,3 +21,7 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_catalog_matches_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), duck(sf001), sql)
+
+
+def test_purchase_history_matches_sql(spark, sf001):
+    assert_same(jobs.purchase_history(spark, sf001), duck(sf001), C.PURCHASE_HISTORY_SQL)
