@@ -563,3 +563,39 @@ def withdrawal_cycle(t: Tables, api_calls: DataFrame | None = None) -> Result:
                   calls=report, ledger=withdrawal_debits(requests_after.join(
                       finished.where(F.col("outcome") == "paid").select(F.col("request_id").alias("id")), "id",
                       "left_semi")))
+
+
+def _request_walk_sql() -> str:
+    from souk.operators import sql_snippets as S
+
+    return "WITH RECURSIVE " + S.calls_cte([K.WITHDRAWAL_REQUEST]) + f""", ordered AS (
+  SELECT row_number() OVER (ORDER BY c.seq) AS rn, c.call_id, c.seq,
+         CASE WHEN {S.number('amount')} > 0 AND {S.number('amount')} = round({S.number('amount')}, 2)
+                   AND {S.number('amount')} < 10000000000 THEN {S.number('amount')}::DECIMAL(12,2) END AS amount,
+         s.seller_id, s.is_verified, w.seller_id IS NOT NULL AS has_wallet, coalesce(w.available_balance, 0) AS available,
+         EXISTS (SELECT 1 FROM withdrawal_requests r WHERE r.seller_id = s.seller_id
+                 AND r.status IN ('pending', 'processing')) AS open_before
+  FROM calls c
+  LEFT JOIN (SELECT user_id, min(id) AS seller_id, arg_min(is_verified, id) AS is_verified FROM sellers GROUP BY user_id) s
+    ON s.user_id = c.actor_id
+  LEFT JOIN seller_wallets w ON w.seller_id = s.seller_id
+), walk AS (
+  SELECT 0::BIGINT AS rn, []::STRUCT(seller VARCHAR, amount DECIMAL(12,2))[] AS taken, NULL::VARCHAR AS outcome
+  UNION ALL
+  SELECT o.rn,
+         CASE WHEN x.outcome = 'accepted' THEN list_append(w.taken, {{'seller': o.seller_id, 'amount': o.amount}})
+              ELSE w.taken END, x.outcome
+  FROM walk w JOIN ordered o ON o.rn = w.rn + 1,
+  LATERAL (SELECT coalesce(list_sum([t.amount FOR t IN w.taken IF t.seller = o.seller_id]), 0) AS reserved,
+                  len([t FOR t IN w.taken IF t.seller = o.seller_id]) > 0 AS opened) b,
+  LATERAL (SELECT CASE WHEN o.amount IS NULL THEN 'invalid_amount' WHEN o.seller_id IS NULL THEN 'not_a_seller'
+                       WHEN o.is_verified = false THEN 'not_verified' WHEN NOT o.has_wallet THEN 'no_wallet'
+                       WHEN o.available - b.reserved < o.amount THEN 'insufficient_balance'
+                       WHEN o.open_before OR b.opened THEN 'open_request_exists'
+                       ELSE 'accepted' END AS outcome) x
+)
+SELECT o.call_id, o.seq, o.seller_id, o.amount, w.outcome FROM walk w JOIN ordered o USING (rn)
+"""
+
+
+REQUEST_WITHDRAWALS_WALK_SQL = _request_walk_sql()

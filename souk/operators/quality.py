@@ -149,17 +149,25 @@ FOREIGN_KEYS = [
 
 
 def check_foreign_keys(t: Tables) -> DataFrame:
-    """Rows whose non-null parent key matches no parent id."""
+    """Rows whose non-null parent key matches no parent id.
+
+    References to the same parent table are unioned first, so each parent is
+    scanned and shuffled once, in one anti-join, however many tables point at it.
+    """
     parts = []
-    for child, col, parent in FOREIGN_KEYS:
-        df = t[child]
-        ids = t[parent].select(F.col("id").alias("__parent"))
-        orphans = df.where(F.col(col).isNotNull()).join(ids, F.col(col) == F.col("__parent"), "left_anti")
-        parts.append(orphans.select(
-            F.lit(child).alias("table"), F.lit(col).alias("column"), row_key(child, df).alias("row_key"),
-            F.col(col).alias("missing_value"),
-        ))
-    return reduce(DataFrame.unionByName, parts).distinct()
+    for parent in dict.fromkeys(p for _, _, p in FOREIGN_KEYS):
+        refs = []
+        for child, col, target in FOREIGN_KEYS:
+            if target != parent:
+                continue
+            df = t[child]
+            refs.append(df.where(F.col(col).isNotNull()).select(
+                F.lit(child).alias("table"), F.lit(col).alias("column"), row_key(child, df).alias("row_key"),
+                F.col(col).alias("missing_value"),
+            ))
+        ids = t[parent].select(F.col("id").alias("missing_value"))
+        parts.append(reduce(DataFrame.unionByName, refs).join(ids, "missing_value", "left_anti"))
+    return reduce(DataFrame.unionByName, parts).select("table", "column", "row_key", "missing_value").distinct()
 
 
 CHECK_FOREIGN_KEYS_SQL = "SELECT DISTINCT * FROM (\n" + "\nUNION ALL\n".join(

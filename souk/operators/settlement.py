@@ -695,3 +695,82 @@ SELECT d.seller_id, d.released_holds, d.released_amount,
        (w.available_balance + d.released_amount)::DECIMAL(23,2) AS available_balance
 FROM due d LEFT JOIN seller_wallets w ON w.seller_id = d.seller_id
 """
+
+
+# --- reference SQL for carts, confirmations and escrow ---------------------------------------------
+
+def _derived_id_sql(kind: str, *cols: str) -> str:
+    h = f"md5(concat_ws(chr(1), '{kind}', {', '.join(cols)}))"
+    return (f"concat_ws('-', substr({h}, 1, 8), substr({h}, 9, 4), substr({h}, 13, 4), substr({h}, 17, 4), "
+            f"substr({h}, 21, 12))")
+
+
+def _price_carts_sql() -> str:
+    from souk.operators import sql_snippets as S
+
+    qty = ("CASE WHEN json_type(item, '$.quantity') IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT') "
+           "AND TRY_CAST(json_extract_string(item, '$.quantity') AS DECIMAL(38,10)) = "
+           "floor(TRY_CAST(json_extract_string(item, '$.quantity') AS DECIMAL(38,10))) "
+           "THEN TRY_CAST(json_extract_string(item, '$.quantity') AS DECIMAL(38,10)) "
+           "WHEN json_type(item, '$.quantity') = 'VARCHAR' AND regexp_full_match(json_extract_string(item, '$.quantity'), '[0-9]+') "
+           "THEN CAST(json_extract_string(item, '$.quantity') AS DECIMAL(38,10)) END")
+    return "WITH " + S.calls_cte([CART_INIT_ROUTE]) + f""", carts AS (
+  SELECT call_id, seq, actor_id AS user_id,
+         CASE WHEN actor_id IS NULL THEN 'unauthenticated'
+              WHEN j IS NULL OR coalesce(json_type(j, '$.items') <> 'ARRAY', true) OR json_array_length(j, '$.items') = 0
+                THEN 'empty_cart' END AS header_reason, j
+  FROM calls
+), items AS (
+  SELECT c.call_id, i AS pos, json_extract(c.j, '$.items[' || i || ']') AS item
+  FROM carts c, range(json_array_length(c.j, '$.items')::BIGINT) t(i) WHERE c.header_reason IS NULL
+), priced AS (
+  SELECT it.call_id, it.pos,
+         CASE WHEN coalesce(json_type(item, '$.product_id') NOT IN ('NULL'), false)
+                   AND NOT (json_type(item, '$.product_id') = 'VARCHAR' AND json_extract_string(item, '$.product_id') = '')
+              THEN json_extract_string(item, '$.product_id') END AS product_id,
+         {qty} AS qty
+  FROM items it
+), judged AS (
+  SELECT q.*, p.id IS NOT NULL AS known, p.status, p.stock_quantity, p.price,
+         coalesce(s.commission_rate, 15.00) AS rate,
+         CASE WHEN q.product_id IS NULL OR coalesce(q.qty <= 0, true) THEN 'invalid_item'
+              WHEN p.id IS NULL THEN 'product_not_found'
+              WHEN coalesce(p.status <> 'approved', true) THEN 'product_unavailable'
+              WHEN coalesce(p.stock_quantity, 0) < q.qty THEN 'insufficient_stock' END AS reason
+  FROM priced q LEFT JOIN products p ON p.id = q.product_id LEFT JOIN sellers s ON s.id = p.seller_id
+), per_cart AS (
+  SELECT call_id, arg_min(reason, pos) FILTER (WHERE reason IS NOT NULL) AS item_reason,
+         sum(price * qty::INTEGER) AS cart_total, count(*) AS n
+  FROM judged GROUP BY call_id
+)
+SELECT c.call_id, c.seq, c.user_id, coalesce(c.header_reason, p.item_reason, 'accepted') AS outcome,
+       CASE WHEN coalesce(c.header_reason, p.item_reason) IS NULL THEN {_derived_id_sql('checkout', 'c.call_id')} END
+         AS checkout_id,
+       CASE WHEN coalesce(c.header_reason, p.item_reason) IS NULL THEN p.cart_total::DECIMAL(12,2) END AS total_amount,
+       CASE WHEN coalesce(c.header_reason, p.item_reason) IS NULL THEN p.n::INTEGER END AS n_lines
+FROM carts c LEFT JOIN per_cart p USING (call_id)
+"""
+
+
+CART_INIT_ROUTE = K.CART_INIT
+PRICE_CARTS_SQL = _price_carts_sql()
+
+ORDER_CONFIRMATIONS_SQL = _SETTLED_SQL + """
+SELECT a.checkout_id, c.user_id, u.email, u.full_name,
+       printf('Hello %s, thank you for your order. Payment for order %s is confirmed and the seller is preparing it.',
+              coalesce(u.full_name, 'there'), a.checkout_id) AS message
+FROM accepted a JOIN checkouts c ON c.id = a.checkout_id JOIN users u ON u.id = c.user_id
+"""
+
+ESCROW_RELEASE_SQL = """
+WITH holds AS (
+  SELECT o.id AS order_id, o.seller_id, o.seller_earning AS amount,
+         c.payment_verified_at + INTERVAL 192 HOUR AS available_at
+  FROM order_lines o JOIN checkouts c ON c.id = o.checkout_id
+  WHERE c.payment_status = 'paid' AND c.payment_verified_at IS NOT NULL
+)
+SELECT order_id, seller_id, amount, available_at,
+       sum(amount) OVER (PARTITION BY seller_id ORDER BY available_at, order_id
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::DECIMAL(22,2) AS released_to_date
+FROM holds WHERE available_at <= TIMESTAMPTZ '2026-12-01 00:00:00+00'
+"""

@@ -131,3 +131,20 @@ SELLER_DASHBOARD_TABLES = [
 
 def seller_dashboard_job(spark: SparkSession, path: str) -> DataFrame:
     return seller_dashboard(load_tables(spark, path, SELLER_DASHBOARD_TABLES))
+
+
+def _admin_dashboard_sql() -> str:
+    parts = {
+        "overview": R.ADMIN_OVERVIEW_SQL, "admin_products": C.ADMIN_PRODUCTS_SQL,
+        "pending_products": C.PENDING_PRODUCTS_SQL, "pending_category_requests": CW.PENDING_CATEGORY_REQUESTS_SQL,
+        "order_details": R.ORDER_DETAILS_SQL, "customer_payments": R.CUSTOMER_PAYMENTS_SQL,
+        "withdrawal_report": R.WITHDRAWAL_REPORT_SQL, "payout_report": R.PAYOUT_REPORT_SQL,
+        "seller_directory": R.SELLER_DIRECTORY_SQL, "admin_blogs": R.ADMIN_BLOGS_SQL,
+        "recent_activity": R.RECENT_ACTIVITY_SQL,
+    }
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS part, (SELECT count(*) FROM ({sql.strip()}))::BIGINT AS rows" for name, sql in parts.items()
+    )
+
+
+ADMIN_DASHBOARD_SQL = _admin_dashboard_sql()

@@ -109,3 +109,8 @@ def table_row_counts(t: Tables) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+LOAD_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS \"table\", count(*)::BIGINT AS rows FROM {name}" for name in ALL_TABLES
+)
