@@ -55,24 +55,19 @@ def table_path(path: str, name: str) -> str:
     return f"{path.rstrip('/')}/{name}.parquet"
 
 
-# Locations already validated in this process, by (location, modification time).
-_VALIDATED: set[tuple[str, int]] = set()
-
-
-def _modified(spark: SparkSession, location: str) -> int:
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(location)
-    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return int(fs.getFileStatus(jpath).getModificationTime())
+# Table locations already validated in this process. A snapshot folder is
+# written once, so its schema is checked once per process.
+_VALIDATED: set[tuple[str, str]] = set()
 
 
 def validate_table(spark: SparkSession, location: str, name: str) -> None:
     """Fail, naming the table, when the file's columns or types differ from the declaration.
 
-    A location is checked once per modification time: the footer read is a
-    Spark job, and repeated jobs over unchanged files need not repeat it.
+    The footer read is a Spark job; repeated jobs over the same snapshot
+    folder in one process skip it.
     """
     declared = SCHEMAS[name]
-    stamp = (location, _modified(spark, location))
+    stamp = (location, name)
     if stamp in _VALIDATED:
         return
     found = spark.read.parquet(location).schema

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from souk.functions import json as J
 from souk.sources.calls import PAYLOAD_FIELDS
 from souk.sources.schemas import SCHEMAS
-from souk.streaming.runtime import batch_writer, call_stream, run_folder, run_to_end
+from souk.streaming.runtime import batch_writer, call_stream, read_batches, run_folder, run_to_end
 
 
 def _commands(batch: DataFrame) -> DataFrame:
@@ -55,7 +55,8 @@ def ingest_call_stream(spark: SparkSession, folder: str, out: str | None = None,
         }
 
     distinct = call_stream(spark, folder, files_per_batch=files_per_batch)
-    run_to_end(distinct.writeStream.foreachBatch(batch_writer(out, landed))
+    writer = batch_writer(out, landed, partition_by={"commands": ["route"]})
+    run_to_end(distinct.writeStream.foreachBatch(writer)
                .option("checkpointLocation", os.path.join(out, "_checkpoint_calls")))
     return out
 
@@ -65,10 +66,9 @@ def landed_summary(spark: SparkSession, out: str) -> DataFrame:
     arrivals = spark.read.parquet(os.path.join(out, "arrivals")).groupBy("route").agg(F.sum("rows").alias("rows"))
     parts = []
     for name, flag in [("commands", 0), ("quarantine", 1)]:
-        location = os.path.join(out, name)
-        jpath = spark._jvm.org.apache.hadoop.fs.Path(location)
-        if jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath):
-            parts.append(spark.read.parquet(location).select("route", "call_id", F.lit(flag).alias("bad")))
+        landed = read_batches(spark, out, name)
+        if landed is not None:
+            parts.append(landed.select("route", "call_id", F.lit(flag).alias("bad")))
     calls = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     per_route = calls.dropDuplicates(["call_id"]).groupBy("route").agg(
         F.count(F.lit(1)).alias("calls"), F.sum("bad").cast("long").alias("malformed")
