@@ -18,6 +18,7 @@ from souk.functions import json as J
 from souk.functions.keys import derived_id
 from souk.functions.money import MONEY, minor_units, total
 from souk.operators.result import Result
+from souk.operators.sequence import sum_before
 from souk.operators.settlement import paid_lines, snapshot_holds, withdrawal_debits
 from souk.sources import calls as K
 from souk.sources.tables import Tables
@@ -448,7 +449,7 @@ def withdrawal_cycle(t: Tables, api_calls: DataFrame | None = None) -> Result:
     request's id cannot appear in the log), so they are judged first. Their
     effects become per-seller events (refunds to available, requests closing)
     and every request call sees the running balance and open-request count
-    as of its seq, through one window per seller over calls and events.
+    as of its seq (running sums per seller, split by seq buckets).
     """
     log = api_calls if api_calls is not None else t.api_calls
     decisions = judge_decisions(t, log)
@@ -472,11 +473,8 @@ def withdrawal_cycle(t: Tables, api_calls: DataFrame | None = None) -> Result:
     timeline = calls.where(F.col("seller_id").isNotNull()).select(
         "seller_id", "seq", zero.alias("d_available"), F.lit(0).alias("d_open"), "call_id"
     ).unionByName(events)
-    w = Window.partitionBy("seller_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    asof = timeline.select(
-        "call_id", F.coalesce(F.sum("d_available").over(w), zero).alias("refunded"),
-        F.coalesce(F.sum("d_open").over(w), F.lit(0)).alias("closed"),
-    ).where(F.col("call_id").isNotNull())
+    asof = sum_before(timeline, "seller_id", "seq", {"refunded": F.col("d_available"), "closed": F.col("d_open")})
+    asof = asof.where(F.col("call_id").isNotNull()).select("call_id", "refunded", "closed")
     open0 = t.withdrawal_requests.where(F.col("status").isin(*OPEN_STATUSES)).groupBy("seller_id").agg(
         F.count(F.lit(1)).alias("open0"))
     wallets = t.seller_wallets.select(

@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from souk.functions import json as J
 from souk.functions.keys import derived_id
 from souk.functions.money import MONEY, commission, hold_until, minor_units, total
+from souk.operators.common import first_per_key
 from souk.operators.result import Result
+from souk.operators.sequence import last_before
 from souk.session import ensure_checkpoint_dir
 from souk.sources import calls as K
 from souk.sources.tables import Tables
@@ -92,10 +94,10 @@ def match_payments(t: Tables, api_calls: DataFrame | None = None) -> DataFrame:
     """Label every screened payment against its checkout, in seq order per checkout.
 
     The checkout's reference at a payment is the latest initialization before
-    it, else the stored one: payments and initializations are unioned and a
-    ``last(ignorenulls)`` window per checkout carries the reference forward.
-    The same window finds the first payment that passes every check, which is
-    the only one accepted.
+    it, else the stored one: payments and initializations are unioned and the
+    latest initialization before each payment is carried forward per checkout
+    (split by seq buckets, so one heavily paid checkout is not one task). The
+    first payment per checkout that passes every check is the only one accepted.
     """
     log = api_calls if api_calls is not None else t.api_calls
     passed = screen_payments(log).where(F.col("outcome") == "passed").select(
@@ -115,17 +117,10 @@ def match_payments(t: Tables, api_calls: DataFrame | None = None) -> DataFrame:
         (F.col("payment_status") == "paid").alias("stored_paid"),
         F.col("gateway_reference").alias("stored_reference"), "total_amount",
     ).join(lines_per_checkout(t.order_lines), "checkout_id", "left")
-    by_checkout = Window.partitionBy("checkout_id").orderBy("seq")
-    so_far = by_checkout.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    latest_init = F.last(
-        F.when(F.col("call_id").isNull(), F.struct(F.col("init_reference").alias("r"))), ignorenulls=True
-    ).over(so_far)
-    ref_now = F.when(latest_init.isNotNull(), latest_init.getField("r")).otherwise(F.col("stored_reference"))
-    judged = (
-        events.join(checkouts, "checkout_id", "left")
-        .withColumn("checkout_reference", ref_now)
-        .where(F.col("call_id").isNotNull())
-    )
+    init_ref = F.when(F.col("call_id").isNull(), F.struct(F.col("init_reference").alias("r")))
+    judged = last_before(events, "checkout_id", "seq", init_ref, "latest_init").join(checkouts, "checkout_id", "left")
+    ref_now = F.when(F.col("latest_init").isNotNull(), F.col("latest_init.r")).otherwise(F.col("stored_reference"))
+    judged = judged.withColumn("checkout_reference", ref_now).where(F.col("call_id").isNotNull())
     found = F.coalesce(F.col("found"), F.lit(False))
     stored_paid = F.coalesce(F.col("stored_paid"), F.lit(False))
     ref_ok = F.coalesce(F.col("reference") == F.col("checkout_reference"), F.lit(False))
@@ -134,9 +129,7 @@ def match_payments(t: Tables, api_calls: DataFrame | None = None) -> DataFrame:
     )
     has_lines = F.coalesce(F.col("line_count"), F.lit(0)) > 0
     ok = found & ~stored_paid & ref_ok & amount_ok & has_lines
-    judged = judged.withColumn(
-        "accepted_seq", F.min(F.when(ok, F.col("seq"))).over(Window.partitionBy("checkout_id"))
-    )
+    judged = first_per_key(judged, ["checkout_id"], ok, "accepted_seq")
     outcome = (
         F.when(~found, "checkout_not_found")
         .when(stored_paid | F.coalesce(F.col("accepted_seq") < F.col("seq"), F.lit(False)), "already_processed")
