@@ -113,15 +113,22 @@ def released_holds(spark: SparkSession, out: str, end: dt.datetime) -> DataFrame
     ).where(F.col("available_at") <= F.lit(end))
 
 
+# Microseconds of maturity time per bucket when the batch form sums a seller's earlier releases.
+RELEASE_BUCKET_US = 3600 * 1_000_000
+
+
 def released_to_date_batch(holds: DataFrame, end: dt.datetime) -> DataFrame:
-    """Batch form: each matured hold with its seller's running released total (ties by order id)."""
-    from pyspark.sql import Window
+    """Batch form: each matured hold with its seller's running released total (ties by order id).
 
-    due = holds.where(F.col("available_at") <= F.lit(end))
-    w = Window.partitionBy("seller_id").orderBy("available_at", "order_id").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    return due.select(
+    The running total is summed in (seller, hour-of-maturity) buckets, so a
+    seller holding a large share of all holds is not one task.
+    """
+    from souk.operators.sequence import sum_before
+
+    due = holds.where(F.col("available_at") <= F.lit(end)).withColumn("available_us", F.unix_micros("available_at"))
+    earlier = sum_before(due, "seller_id", "available_us", {"released_before": F.col("amount").cast("decimal(22,2)")},
+                         width=RELEASE_BUCKET_US, ties=["order_id"])
+    return earlier.select(
         "order_id", "seller_id", "amount", "available_at",
-        F.sum("amount").over(w).cast("decimal(22,2)").alias("released_to_date"),
+        (F.col("released_before") + F.col("amount")).cast("decimal(22,2)").alias("released_to_date"),
     )
