@@ -59,6 +59,8 @@ def ranked_page(df, order: list[Column], page=1, limit=100, default_limit: int =
     are stable under ties.
     """
     offset, lim = page_bounds(page, limit, default_limit)
+    if not partition and lim is None:
+        return global_rank(df, order).where(F.col("rank") > offset)
     if not partition:
         top = df.orderBy(*order)
         if lim is not None:
@@ -71,3 +73,25 @@ def ranked_page(df, order: list[Column], page=1, limit=100, default_limit: int =
     if lim is not None:
         cond = cond & (F.col("rank") <= offset + lim)
     return ranked.where(cond)
+
+
+def global_rank(df, order: list[Column]):
+    """A 1-based ``rank`` over the whole table in ``order`` without gathering rows into one task.
+
+    The table is range-sorted; each sorted partition numbers its own rows,
+    and a prefix sum over the per-partition counts (one small row per
+    partition) turns those into global positions.
+    """
+    sorted_df = df.orderBy(*order).withColumn("__part", F.spark_partition_id())
+    local = sorted_df.withColumn(
+        "__local", F.row_number().over(Window.partitionBy("__part").orderBy(*order))
+    )
+    counts = local.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
+    offsets = counts.select(
+        "__part",
+        F.coalesce(F.sum("__n").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("__offset"),
+    )
+    return local.join(offsets, "__part").withColumn(
+        "rank", (F.col("__offset") + F.col("__local")).cast("int")
+    ).drop("__part", "__local", "__offset")

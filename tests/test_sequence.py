@@ -34,3 +34,12 @@ def test_sum_before_matches_brute_force(spark):
     for key, seq, _ in rows:
         expect = sum((x or 0) for k, s, x in rows if key is not None and k == key and s < seq)
         assert got[seq] == expect, seq
+
+
+def test_global_rank_is_dense_and_ordered(spark):
+    from souk.functions.keys import global_rank
+
+    df = spark.range(0, 5000).select((F.col("id") * 7919 % 5000).alias("v")).repartition(8)
+    ranked = global_rank(df, [F.col("v").desc()]).collect()
+    assert sorted(r["rank"] for r in ranked) == list(range(1, 5001))
+    assert all(r["rank"] == 5000 - r["v"] for r in ranked)
