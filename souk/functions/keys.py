@@ -95,3 +95,9 @@ def global_rank(df, order: list[Column]):
     return local.join(offsets, "__part").withColumn(
         "rank", (F.col("__offset") + F.col("__local")).cast("int")
     ).drop("__part", "__local", "__offset")
+
+
+def utc_wall_time(ts) -> Column:
+    """An instant as UTC wall-clock time (timestamp_ntz), whatever the session time zone."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), c.cast("timestamp_ntz"))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from souk.functions import json as J
-from souk.functions.keys import derived_id
+from souk.functions.keys import derived_id, utc_wall_time
 from souk.functions.money import MONEY, minor_units, total
 from souk.operators.result import Result
 from souk.operators.sequence import sum_before
@@ -88,7 +88,7 @@ def request_withdrawals(t: Tables, api_calls: DataFrame | None = None) -> Result
     ok = judged.where(F.col("outcome") == "accepted")
     new_requests = ok.select(
         derived_id("withdrawal_request", "call_id").alias("id"), "seller_id", "amount",
-        F.lit("pending").alias("status"), F.col("received_at").cast("timestamp_ntz").alias("created_at"),
+        F.lit("pending").alias("status"), utc_wall_time("received_at").alias("created_at"),
         F.lit(None).cast("timestamp_ntz").alias("approved_at"), F.lit(None).cast("timestamp").alias("processed_at"),
         F.lit(None).cast("string").alias("failure_reason"), F.lit(None).cast("string").alias("gateway_reference"),
         F.lit(None).cast("string").alias("gateway_transfer_code"),
@@ -202,7 +202,7 @@ def decide_withdrawals(t: Tables, api_calls: DataFrame | None = None) -> Result:
     payouts = approved.select(
         derived_id("payout", "id").alias("id"), "seller_id", F.col("id").alias("withdrawal_request_id"),
         "amount", F.lit(None).cast("string").alias("gateway_transfer_code"), F.lit("pending").alias("status"),
-        F.col("received_at").cast("timestamp_ntz").alias("created_at"),
+        utc_wall_time("received_at").alias("created_at"),
         F.lit(None).cast("string").alias("gateway_reference"),
     )
     recipients = t.sellers.select(F.col("id").alias("seller_id"), F.col("gateway_recipient_code").alias("recipient"))
@@ -508,7 +508,7 @@ def withdrawal_cycle(t: Tables, api_calls: DataFrame | None = None) -> Result:
     judged = judged.withColumn("outcome", outcome)
     new_requests = judged.where(F.col("outcome") == "accepted").select(
         derived_id("withdrawal_request", "call_id").alias("id"), "seller_id", "amount",
-        F.lit("pending").alias("status"), F.col("received_at").cast("timestamp_ntz").alias("created_at"),
+        F.lit("pending").alias("status"), utc_wall_time("received_at").alias("created_at"),
         F.lit(None).cast("timestamp_ntz").alias("approved_at"), F.lit(None).cast("timestamp").alias("processed_at"),
         F.lit(None).cast("string").alias("failure_reason"), F.lit(None).cast("string").alias("gateway_reference"),
         F.lit(None).cast("string").alias("gateway_transfer_code"),

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from souk.functions import json as J
-from souk.functions.keys import derived_id
+from souk.functions.keys import derived_id, utc_wall_time
 from souk.functions.money import MONEY, commission, hold_until, minor_units, total
 from souk.operators.common import first_per_key
 from souk.operators.result import Result
@@ -280,7 +280,7 @@ def withdrawal_debits(withdrawals: DataFrame) -> DataFrame:
         F.col("id").alias("source_id"), F.lit("withdrawal").alias("source_type"),
         F.lit("debit").alias("entry_type"), F.lit("seller").alias("beneficiary_type"),
         "seller_id", F.lit(None).cast("string").alias("order_id"), "amount",
-        F.col("processed_at").cast("timestamp_ntz").alias("created_at"),
+        utc_wall_time("processed_at").alias("created_at"),
     )
 
 
@@ -358,7 +358,7 @@ def settle_payments(t: Tables, api_calls: DataFrame | None = None, persist: bool
         .select(*t.seller_wallets.columns)
     )
     holds = hold_earnings(lines)
-    credits = sale_credits(lines.withColumn("posted_at", F.col("payment_verified_at").cast("timestamp_ntz")),
+    credits = sale_credits(lines.withColumn("posted_at", utc_wall_time("payment_verified_at")),
                            created_col="posted_at")
     rejects = matched.where(F.col("outcome") != "accepted").select("call_id", "checkout_id", F.col("outcome").alias("reason"))
     return Result(
@@ -470,7 +470,7 @@ def price_carts(t: Tables, api_calls: DataFrame | None = None) -> Result:
         F.when(accepted, F.col("item_count")).cast("int").alias("n_lines"),
     )
     ok = report.where(accepted)
-    created = F.col("received_at").cast("timestamp_ntz")
+    created = utc_wall_time("received_at")
     checkouts = judged.where(accepted).select(
         derived_id("checkout", "call_id").alias("id"), "user_id",
         F.col("cart_total").try_cast(MONEY).alias("total_amount"),
@@ -485,7 +485,7 @@ def price_carts(t: Tables, api_calls: DataFrame | None = None) -> Result:
     ).select(
         derived_id("order_line", "call_id", "pos").alias("id"), "checkout_id", "product_id", "seller_id",
         "quantity", "unit_price", "subtotal", "commission_amount", "seller_earning",
-        F.col("received_at").cast("timestamp_ntz").alias("created_at"),
+        utc_wall_time("received_at").alias("created_at"),
     )
     rejects = report.where(~accepted).select("call_id", F.col("outcome").alias("reason"))
     return Result("report", report=report, checkouts=checkouts, order_lines=lines, rejects=rejects)

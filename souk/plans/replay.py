@@ -92,7 +92,7 @@ def replay_call_log(spark: SparkSession, t: Tables, folder: str,
         "holds": holds_before.unionByName(settled["holds"]), "ledger": M.ledger_entries(t).unionByName(settled["ledger"]),
         "outbox": settled["outbox"],
     })
-    log_end = log.agg(F.max("received_at")).first()[0]
+    log_end = log.agg(F.max("received_at")).first()[0].astimezone(dt.timezone.utc)
     released = M.release_earnings(state, state.holds, last_run=release_last_run, as_of=log_end)
     step("escrow", {"seller_wallets": released["seller_wallets"], "released_holds": released["released"]})
 
