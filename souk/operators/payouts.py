@@ -21,6 +21,7 @@ from souk.operators.result import Result
 from souk.operators.sequence import sum_before
 from souk.operators.settlement import paid_lines, snapshot_holds, withdrawal_debits
 from souk.sources import calls as K
+from souk.session import ensure_checkpoint_dir
 from souk.sources.tables import Tables
 
 OPEN_STATUSES = ("pending", "processing")
@@ -442,7 +443,7 @@ WHERE NOT has_wallet OR stored_pending IS DISTINCT FROM rebuilt_pending
 """
 
 
-def withdrawal_cycle(t: Tables, api_calls: DataFrame | None = None) -> Result:
+def withdrawal_cycle(t: Tables, api_calls: DataFrame | None = None, persist: bool = True) -> Result:
     """Run requests, admin decisions and transfer results together in seq order.
 
     Decisions and transfer results concern stored requests only (a new
@@ -450,10 +451,21 @@ def withdrawal_cycle(t: Tables, api_calls: DataFrame | None = None) -> Result:
     effects become per-seller events (refunds to available, requests closing)
     and every request call sees the running balance and open-request count
     as of its seq (running sums per seller, split by seq buckets).
+
+    Decisions, transfer results and judged requests each feed several
+    outputs, so they are checkpointed once (in the cluster's checkpoint
+    folder) instead of being recomputed per output.
     """
     log = api_calls if api_calls is not None else t.api_calls
-    decisions = judge_decisions(t, log)
-    results = judge_transfer_results(t, log, decisions)
+
+    def once(df: DataFrame) -> DataFrame:
+        if not persist:
+            return df
+        ensure_checkpoint_dir(df.sparkSession)
+        return df.checkpoint(eager=True)
+
+    decisions = once(judge_decisions(t, log).drop("v"))
+    results = once(judge_transfer_results(t, log, decisions).drop("v"))
     reqs = t.withdrawal_requests.select(F.col("id").alias("request_id"), "seller_id", "amount")
     decided = decisions.where(F.col("outcome").isin("approved", "rejected")).select(
         "request_id", "seq", "received_at", "outcome")
@@ -505,7 +517,7 @@ def withdrawal_cycle(t: Tables, api_calls: DataFrame | None = None) -> Result:
         F.when(balance < F.col("amount"), "insufficient_balance")
         .when(F.col("open_before") | after, "open_request_exists").otherwise("accepted"),
     )
-    judged = judged.withColumn("outcome", outcome)
+    judged = once(judged.withColumn("outcome", outcome).drop("v"))
     new_requests = judged.where(F.col("outcome") == "accepted").select(
         derived_id("withdrawal_request", "call_id").alias("id"), "seller_id", "amount",
         F.lit("pending").alias("status"), utc_wall_time("received_at").alias("created_at"),
