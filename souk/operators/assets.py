@@ -36,13 +36,13 @@ def ingest_images(files: DataFrame, folder: str) -> DataFrame:
     earlier one, so the latest accepted upload per name is kept.
     """
     name = F.regexp_extract(F.col("path"), "([^/]+)\\z", 1)
-    judged = files.select(
+    assessed = files.select(
         "path", "mimetype", "length", "content", "seq", F.lit(folder).alias("folder"), name.alias("file_name"),
         F.when(~F.coalesce(F.col("mimetype").startswith("image/"), F.lit(False)), "not_an_image")
         .when(F.coalesce(F.col("length"), F.length("content")) > MAX_IMAGE_BYTES, "too_large")
         .otherwise("accepted").alias("outcome"),
     )
-    ok = judged.where(F.col("outcome") == "accepted")
+    ok = assessed.where(F.col("outcome") == "accepted")
     latest = ok.groupBy("folder", "file_name").agg(
         F.max_by(F.struct("path", "mimetype", "content", "seq"), F.col("seq")).alias("f"),
         F.count(F.lit(1)).alias("uploads"),
@@ -56,7 +56,7 @@ def ingest_images(files: DataFrame, folder: str) -> DataFrame:
         F.col("f.path").alias("path"), "uploads",
         F.lit("accepted").alias("outcome"),
     )
-    refused = judged.where(F.col("outcome") != "accepted").select(
+    refused = assessed.where(F.col("outcome") != "accepted").select(
         "folder", "file_name", F.lit(None).cast("string").alias("public_id"), "mimetype",
         F.lit(None).cast("string").alias("data_uri"), "path", F.lit(1).cast("long").alias("uploads"), "outcome",
     )

@@ -45,7 +45,7 @@ def _money_amount(v: Column, path: str) -> Column:
 
 
 def request_withdrawals(t: Tables, api_calls: DataFrame | None = None) -> Result:
-    """Judge withdrawal requests in seq order and reserve the accepted amounts."""
+    """Assess withdrawal requests in seq order and reserve the accepted amounts."""
     log = api_calls if api_calls is not None else t.api_calls
     calls = K.distinct_calls(log, K.WITHDRAWAL_REQUEST).select(
         "call_id", "seq", "received_at", "actor_id", _money_amount(F.col("v"), "$.amount").alias("amount")
@@ -57,7 +57,7 @@ def request_withdrawals(t: Tables, api_calls: DataFrame | None = None) -> Result
         "seller_id", F.lit(True).alias("has_wallet"),
         F.coalesce("available_balance", F.lit(0).cast(MONEY)).alias("available"),
     )
-    judged = (
+    assessed = (
         calls.join(seller_of_user(t), "actor_id", "left")
         .join(wallets, "seller_id", "left")
         .join(open_now, "seller_id", "left")
@@ -68,12 +68,12 @@ def request_withdrawals(t: Tables, api_calls: DataFrame | None = None) -> Result
         .when(F.col("is_verified") == F.lit(False), "not_verified")
         .when(F.col("has_wallet").isNull(), "no_wallet")
     )
-    judged = judged.withColumn("pre", pre).withColumn("open_before", F.coalesce("open_before", F.lit(False)))
+    assessed = assessed.withColumn("pre", pre).withColumn("open_before", F.coalesce("open_before", F.lit(False)))
     eligible = F.col("pre").isNull() & ~F.col("open_before") & (F.col("amount") <= F.col("available"))
-    firsts = judged.where(eligible).groupBy("seller_id").agg(
+    firsts = assessed.where(eligible).groupBy("seller_id").agg(
         F.min_by(F.struct("seq", "amount"), F.col("seq")).alias("first")
     ).select("seller_id", F.col("first.seq").alias("accepted_seq"), F.col("first.amount").alias("accepted_amount"))
-    judged = judged.join(firsts, "seller_id", "left")
+    assessed = assessed.join(firsts, "seller_id", "left")
     after = F.coalesce(F.col("accepted_seq") < F.col("seq"), F.lit(False))
     balance = F.col("available") - F.when(after, F.col("accepted_amount")).otherwise(F.lit(0))
     outcome = F.coalesce(
@@ -82,11 +82,11 @@ def request_withdrawals(t: Tables, api_calls: DataFrame | None = None) -> Result
         .when(F.col("open_before") | after, "open_request_exists")
         .otherwise("accepted"),
     )
-    judged = judged.withColumn("outcome", outcome)
-    report = judged.select(
+    assessed = assessed.withColumn("outcome", outcome)
+    report = assessed.select(
         "call_id", "seq", "seller_id", "amount", "outcome"
     )
-    ok = judged.where(F.col("outcome") == "accepted")
+    ok = assessed.where(F.col("outcome") == "accepted")
     new_requests = ok.select(
         derived_id("withdrawal_request", "call_id").alias("id"), "seller_id", "amount",
         F.lit("pending").alias("status"), utc_wall_time("received_at").alias("created_at"),
@@ -122,7 +122,7 @@ WITH calls AS (
   SELECT *, CASE WHEN x > 0 AND x = round(x, 2) AND x < 10000000000 THEN x::DECIMAL(12,2) END AS amount FROM parsed
 ), sellers1 AS (
   SELECT user_id, arg_min(id, id) AS seller_id, arg_min(is_verified, id) AS is_verified FROM sellers GROUP BY user_id
-), judged AS (
+), assessed AS (
   SELECT a.*, s.seller_id, s.is_verified, w.seller_id IS NOT NULL AS has_wallet,
          coalesce(w.available_balance, 0) AS available,
          EXISTS (SELECT 1 FROM withdrawal_requests r WHERE r.seller_id = s.seller_id
@@ -132,7 +132,7 @@ WITH calls AS (
 ), pre AS (
   SELECT *, CASE WHEN amount IS NULL THEN 'invalid_amount' WHEN seller_id IS NULL THEN 'not_a_seller'
                  WHEN is_verified = false THEN 'not_verified' WHEN NOT has_wallet THEN 'no_wallet' END AS pre
-  FROM judged
+  FROM assessed
 ), firsts AS (
   SELECT seller_id, min(seq) AS accepted_seq, arg_min(amount, seq) AS accepted_amount FROM pre
   WHERE pre IS NULL AND NOT open_before AND amount <= available GROUP BY seller_id
@@ -151,7 +151,7 @@ def _admins(t: Tables) -> DataFrame:
     return t.users.where(F.col("role") == "admin").select(F.col("id").alias("actor_id"), F.lit(True).alias("is_admin"))
 
 
-def judge_decisions(t: Tables, api_calls: DataFrame, requests: DataFrame | None = None) -> DataFrame:
+def assess_decisions(t: Tables, api_calls: DataFrame, requests: DataFrame | None = None) -> DataFrame:
     """Withdrawal decisions labelled in seq order; the first valid decision per pending request counts."""
     requests = requests if requests is not None else t.withdrawal_requests
     calls = K.distinct_calls(api_calls, K.WITHDRAWAL_DECIDE).select(
@@ -159,31 +159,31 @@ def judge_decisions(t: Tables, api_calls: DataFrame, requests: DataFrame | None
         J.text("v", "$.requestId").alias("request_id"), J.text("v", "$.decision").alias("decision"),
     )
     reqs = requests.select(F.col("id").alias("request_id"), F.col("status").alias("request_status"))
-    judged = calls.join(_admins(t), "actor_id", "left").join(reqs, "request_id", "left")
+    assessed = calls.join(_admins(t), "actor_id", "left").join(reqs, "request_id", "left")
     pre = (
         F.when(~F.coalesce(F.col("decision").isin("approve", "reject"), F.lit(False)), "invalid_decision")
         .when(F.col("is_admin").isNull(), "not_admin")
         .when(F.col("request_status").isNull(), "not_found")
         .when(F.col("request_status") != "pending", "not_pending")
     )
-    judged = judged.withColumn("pre", pre)
-    firsts = judged.where(F.col("pre").isNull()).groupBy("request_id").agg(F.min("seq").alias("decided_seq"))
-    judged = judged.join(firsts, "request_id", "left")
+    assessed = assessed.withColumn("pre", pre)
+    firsts = assessed.where(F.col("pre").isNull()).groupBy("request_id").agg(F.min("seq").alias("decided_seq"))
+    assessed = assessed.join(firsts, "request_id", "left")
     outcome = F.coalesce(
         F.col("pre"),
         F.when(F.col("seq") > F.col("decided_seq"), "not_pending")
         .when(F.col("decision") == "approve", "approved")
         .otherwise("rejected"),
     )
-    return judged.withColumn("outcome", outcome)
+    return assessed.withColumn("outcome", outcome)
 
 
 def decide_withdrawals(t: Tables, api_calls: DataFrame | None = None) -> Result:
     """Apply admin decisions: rejections refund the reserve; approvals queue a transfer."""
     log = api_calls if api_calls is not None else t.api_calls
-    judged = judge_decisions(t, log)
-    report = judged.select("call_id", "seq", "request_id", "outcome")
-    decided = judged.where(F.col("outcome").isin("approved", "rejected")).select(
+    assessed = assess_decisions(t, log)
+    report = assessed.select("call_id", "seq", "request_id", "outcome")
+    decided = assessed.where(F.col("outcome").isin("approved", "rejected")).select(
         F.col("request_id").alias("id"), F.col("outcome").alias("decision"), "received_at", "call_id"
     )
     reqs = t.withdrawal_requests.join(decided, "id", "left")
@@ -252,9 +252,9 @@ decide_calls AS (
 DECIDE_WITHDRAWALS_SQL = "WITH " + _DECISIONS_SQL + "\nSELECT call_id, seq, request_id, outcome FROM decisions"
 
 
-def judge_transfer_results(t: Tables, api_calls: DataFrame, decisions: DataFrame | None = None) -> DataFrame:
+def assess_transfer_results(t: Tables, api_calls: DataFrame, decisions: DataFrame | None = None) -> DataFrame:
     """Transfer results labelled in seq order against requests processing at that point."""
-    decisions = decisions if decisions is not None else judge_decisions(t, api_calls)
+    decisions = decisions if decisions is not None else assess_decisions(t, api_calls)
     approved_at = decisions.where(F.col("outcome") == "approved").select(
         "request_id", F.col("seq").alias("start_seq")
     )
@@ -272,25 +272,25 @@ def judge_transfer_results(t: Tables, api_calls: DataFrame, decisions: DataFrame
     )
     reqs = t.withdrawal_requests.select(F.col("id").alias("request_id"), "seller_id")
     codes = t.sellers.select(F.col("id").alias("seller_id"), F.col("gateway_recipient_code").alias("recipient"))
-    judged = calls.join(processing, "request_id", "left").join(reqs, "request_id", "left").join(codes, "seller_id", "left")
+    assessed = calls.join(processing, "request_id", "left").join(reqs, "request_id", "left").join(codes, "seller_id", "left")
     live = F.coalesce(F.col("start_seq") < F.col("seq"), F.lit(False))
-    firsts = judged.where(live).groupBy("request_id").agg(F.min("seq").alias("done_seq"))
-    judged = judged.join(firsts, "request_id", "left")
+    firsts = assessed.where(live).groupBy("request_id").agg(F.min("seq").alias("done_seq"))
+    assessed = assessed.join(firsts, "request_id", "left")
     ok = F.coalesce(F.col("ok"), F.lit(False)) & F.col("recipient").isNotNull()
     outcome = (
         F.when(~live | (F.col("seq") > F.col("done_seq")), "not_processing")
         .when(ok, "paid")
         .otherwise("failed")
     )
-    return judged.withColumn("outcome", outcome)
+    return assessed.withColumn("outcome", outcome)
 
 
 def apply_transfer_results(t: Tables, api_calls: DataFrame | None = None) -> Result:
     """Complete (pay out and post a debit) or unwind (refund the reserve) approved withdrawals."""
     log = api_calls if api_calls is not None else t.api_calls
-    judged = judge_transfer_results(t, log)
-    report = judged.select("call_id", "seq", "request_id", "outcome")
-    done = judged.where(F.col("outcome").isin("paid", "failed")).select(
+    assessed = assess_transfer_results(t, log)
+    report = assessed.select("call_id", "seq", "request_id", "outcome")
+    done = assessed.where(F.col("outcome").isin("paid", "failed")).select(
         F.col("request_id").alias("id"), F.col("outcome").alias("result"), "received_at", "reference",
         "transfer_code", F.coalesce("error", F.when(F.col("recipient").isNull(), F.lit("missing recipient code")),
                                     F.lit("transfer failed")).alias("error"),
@@ -339,12 +339,12 @@ processing AS (
          coalesce(json_valid(body) AND json_type(body::JSON) = 'OBJECT' AND json_type(body::JSON, '$.ok') = 'BOOLEAN'
                   AND json_extract_string(body::JSON, '$.ok') = 'true', false) AS ok
   FROM result_calls
-), judged AS (
+), assessed AS (
   SELECT r.*, coalesce(p.start_seq < r.seq, false) AS live, s.gateway_recipient_code AS recipient
   FROM results r LEFT JOIN processing p USING (request_id)
   LEFT JOIN withdrawal_requests w ON w.id = r.request_id LEFT JOIN sellers s ON s.id = w.seller_id
 ), firsts AS (
-  SELECT *, min(CASE WHEN live THEN seq END) OVER (PARTITION BY request_id) AS done_seq FROM judged
+  SELECT *, min(CASE WHEN live THEN seq END) OVER (PARTITION BY request_id) AS done_seq FROM assessed
 )
 SELECT call_id, seq, request_id,
        CASE WHEN NOT live OR seq > done_seq THEN 'not_processing'
@@ -447,12 +447,12 @@ def withdrawal_cycle(t: Tables, api_calls: DataFrame | None = None, persist: boo
     """Run requests, admin decisions and transfer results together in seq order.
 
     Decisions and transfer results concern stored requests only (a new
-    request's id cannot appear in the log), so they are judged first. Their
+    request's id cannot appear in the log), so they are assessed first. Their
     effects become per-seller events (refunds to available, requests closing)
     and every request call sees the running balance and open-request count
     as of its seq (running sums per seller, split by seq buckets).
 
-    Decisions, transfer results and judged requests each feed several
+    Decisions, transfer results and assessed requests each feed several
     outputs, so they are checkpointed once (in the cluster's checkpoint
     folder) instead of being recomputed per output.
     """
@@ -464,8 +464,8 @@ def withdrawal_cycle(t: Tables, api_calls: DataFrame | None = None, persist: boo
         ensure_checkpoint_dir(df.sparkSession)
         return df.checkpoint(eager=True)
 
-    decisions = once(judge_decisions(t, log).drop("v"))
-    results = once(judge_transfer_results(t, log, decisions).drop("v"))
+    decisions = once(assess_decisions(t, log).drop("v"))
+    results = once(assess_transfer_results(t, log, decisions).drop("v"))
     reqs = t.withdrawal_requests.select(F.col("id").alias("request_id"), "seller_id", "amount")
     decided = decisions.where(F.col("outcome").isin("approved", "rejected")).select(
         "request_id", "seq", "received_at", "outcome")
@@ -493,7 +493,7 @@ def withdrawal_cycle(t: Tables, api_calls: DataFrame | None = None, persist: boo
         "seller_id", F.lit(True).alias("has_wallet"),
         F.coalesce("available_balance", F.lit(0).cast(MONEY)).alias("available0"),
     )
-    judged = (
+    assessed = (
         calls.join(asof, "call_id", "left").join(wallets, "seller_id", "left").join(open0, "seller_id", "left")
         .withColumn("available", F.col("available0") + F.coalesce("refunded", zero))
         .withColumn("open_before", (F.coalesce("open0", F.lit(0)) + F.coalesce("closed", F.lit(0))) > 0)
@@ -504,12 +504,12 @@ def withdrawal_cycle(t: Tables, api_calls: DataFrame | None = None, persist: boo
         .when(F.col("is_verified") == F.lit(False), "not_verified")
         .when(F.col("has_wallet").isNull(), "no_wallet")
     )
-    judged = judged.withColumn("pre", pre)
+    assessed = assessed.withColumn("pre", pre)
     eligible = F.col("pre").isNull() & ~F.col("open_before") & (F.col("amount") <= F.col("available"))
-    firsts = judged.where(eligible).groupBy("seller_id").agg(
+    firsts = assessed.where(eligible).groupBy("seller_id").agg(
         F.min_by(F.struct("seq", "amount"), F.col("seq")).alias("first")
     ).select("seller_id", F.col("first.seq").alias("accepted_seq"), F.col("first.amount").alias("accepted_amount"))
-    judged = judged.join(firsts, "seller_id", "left")
+    assessed = assessed.join(firsts, "seller_id", "left")
     after = F.coalesce(F.col("accepted_seq") < F.col("seq"), F.lit(False))
     balance = F.col("available") - F.when(after, F.col("accepted_amount")).otherwise(F.lit(0))
     outcome = F.coalesce(
@@ -517,8 +517,8 @@ def withdrawal_cycle(t: Tables, api_calls: DataFrame | None = None, persist: boo
         F.when(balance < F.col("amount"), "insufficient_balance")
         .when(F.col("open_before") | after, "open_request_exists").otherwise("accepted"),
     )
-    judged = once(judged.withColumn("outcome", outcome).drop("v"))
-    new_requests = judged.where(F.col("outcome") == "accepted").select(
+    assessed = once(assessed.withColumn("outcome", outcome).drop("v"))
+    new_requests = assessed.where(F.col("outcome") == "accepted").select(
         derived_id("withdrawal_request", "call_id").alias("id"), "seller_id", "amount",
         F.lit("pending").alias("status"), utc_wall_time("received_at").alias("created_at"),
         F.lit(None).cast("timestamp_ntz").alias("approved_at"), F.lit(None).cast("timestamp").alias("processed_at"),
@@ -563,7 +563,7 @@ def withdrawal_cycle(t: Tables, api_calls: DataFrame | None = None, persist: boo
             F.coalesce("reserved", zero).cast("decimal(22,2)").alias("reserved_balance"),
         )
     )
-    report = judged.select("call_id", "seq", "seller_id", "amount", "outcome").unionByName(
+    report = assessed.select("call_id", "seq", "seller_id", "amount", "outcome").unionByName(
         decisions.select("call_id", "seq", F.lit(None).cast("string").alias("seller_id"),
                          F.lit(None).cast(MONEY).alias("amount"), "outcome")
     ).unionByName(

@@ -187,13 +187,13 @@ def cascade_delete(t: Tables, keys: DataFrame | None = None) -> Result:
         keys = t.products.where(F.col("status") == "rejected").select("id")
     keys = keys.select(F.col("id").alias("product_id")).distinct()
     refused = keys.join(t.order_lines.select("product_id"), "product_id", "left_semi").withColumn("refused", F.lit(True))
-    judged = keys.join(refused, "product_id", "left").withColumn("deleted", F.col("refused").isNull())
-    gone = judged.where(F.col("deleted")).select("product_id")
+    assessed = keys.join(refused, "product_id", "left").withColumn("deleted", F.col("refused").isNull())
+    gone = assessed.where(F.col("deleted")).select("product_id")
     links = t.product_categories.join(gone, "product_id", "left_semi").groupBy("product_id").agg(
         F.count(F.lit(1)).alias("links_removed"))
     reviews = t.reviews.join(gone, "product_id", "left_semi").groupBy("product_id").agg(
         F.count(F.lit(1)).alias("reviews_removed"))
-    report = judged.join(links, "product_id", "left").join(reviews, "product_id", "left").select(
+    report = assessed.join(links, "product_id", "left").join(reviews, "product_id", "left").select(
         "product_id", "deleted",
         F.coalesce("links_removed", F.lit(0).cast("long")).alias("links_removed"),
         F.coalesce("reviews_removed", F.lit(0).cast("long")).alias("reviews_removed"),
@@ -208,13 +208,13 @@ def cascade_delete(t: Tables, keys: DataFrame | None = None) -> Result:
 
 CASCADE_DELETE_SQL = """
 WITH keys AS (SELECT DISTINCT id AS product_id FROM products WHERE status = 'rejected'),
-judged AS (
+assessed AS (
   SELECT product_id, NOT EXISTS (SELECT 1 FROM order_lines o WHERE o.product_id = keys.product_id) AS deleted FROM keys
 )
 SELECT product_id, deleted,
-       CASE WHEN deleted THEN (SELECT count(*) FROM product_categories pc WHERE pc.product_id = judged.product_id)
+       CASE WHEN deleted THEN (SELECT count(*) FROM product_categories pc WHERE pc.product_id = assessed.product_id)
             ELSE 0 END::BIGINT AS links_removed,
-       CASE WHEN deleted THEN (SELECT count(*) FROM reviews r WHERE r.product_id = judged.product_id)
+       CASE WHEN deleted THEN (SELECT count(*) FROM reviews r WHERE r.product_id = assessed.product_id)
             ELSE 0 END::BIGINT AS reviews_removed
-FROM judged
+FROM assessed
 """

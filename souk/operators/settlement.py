@@ -4,7 +4,7 @@ The gateway is never called from a task: its requests are rows we emit and
 its responses are rows of the call log. Per-checkout rules that the web
 handler enforced one request at a time ("first accepted payment wins",
 "latest reference before the payment") become window and group operations
-keyed by checkout, so every checkout is judged in one pass over the log.
+keyed by checkout, so every checkout is assessed in one pass over the log.
 """
 
 from __future__ import annotations
@@ -118,9 +118,9 @@ def match_payments(t: Tables, api_calls: DataFrame | None = None) -> DataFrame:
         F.col("gateway_reference").alias("stored_reference"), "total_amount",
     ).join(lines_per_checkout(t.order_lines), "checkout_id", "left")
     init_ref = F.when(F.col("call_id").isNull(), F.struct(F.col("init_reference").alias("r")))
-    judged = last_before(events, "checkout_id", "seq", init_ref, "latest_init").join(checkouts, "checkout_id", "left")
+    assessed = last_before(events, "checkout_id", "seq", init_ref, "latest_init").join(checkouts, "checkout_id", "left")
     ref_now = F.when(F.col("latest_init").isNotNull(), F.col("latest_init.r")).otherwise(F.col("stored_reference"))
-    judged = judged.withColumn("checkout_reference", ref_now).where(F.col("call_id").isNotNull())
+    assessed = assessed.withColumn("checkout_reference", ref_now).where(F.col("call_id").isNotNull())
     found = F.coalesce(F.col("found"), F.lit(False))
     stored_paid = F.coalesce(F.col("stored_paid"), F.lit(False))
     ref_ok = F.coalesce(F.col("reference") == F.col("checkout_reference"), F.lit(False))
@@ -129,7 +129,7 @@ def match_payments(t: Tables, api_calls: DataFrame | None = None) -> DataFrame:
     )
     has_lines = F.coalesce(F.col("line_count"), F.lit(0)) > 0
     ok = found & ~stored_paid & ref_ok & amount_ok & has_lines
-    judged = first_per_key(judged, ["checkout_id"], ok, "accepted_seq")
+    assessed = first_per_key(assessed, ["checkout_id"], ok, "accepted_seq")
     outcome = (
         F.when(~found, "checkout_not_found")
         .when(stored_paid | F.coalesce(F.col("accepted_seq") < F.col("seq"), F.lit(False)), "already_processed")
@@ -138,7 +138,7 @@ def match_payments(t: Tables, api_calls: DataFrame | None = None) -> DataFrame:
         .when(~has_lines, "no_lines")
         .otherwise("accepted")
     )
-    return judged.select("call_id", "seq", "received_at", "checkout_id", outcome.alias("outcome"))
+    return assessed.select("call_id", "seq", "received_at", "checkout_id", outcome.alias("outcome"))
 
 
 _MATCH_SQL_BODY = """
@@ -459,11 +459,11 @@ def price_carts(t: Tables, api_calls: DataFrame | None = None) -> Result:
         F.sum("subtotal").alias("cart_total"),
         F.count(F.lit(1)).alias("item_count"),
     )
-    judged = carts.join(per_cart, "call_id", "left").withColumn(
+    assessed = carts.join(per_cart, "call_id", "left").withColumn(
         "outcome", F.coalesce("header_reason", "item_reason", F.lit("accepted"))
     )
     accepted = F.col("outcome") == "accepted"
-    report = judged.select(
+    report = assessed.select(
         "call_id", "seq", "user_id", "outcome",
         F.when(accepted, derived_id("checkout", "call_id")).alias("checkout_id"),
         F.when(accepted, F.col("cart_total")).try_cast(MONEY).alias("total_amount"),
@@ -471,7 +471,7 @@ def price_carts(t: Tables, api_calls: DataFrame | None = None) -> Result:
     )
     ok = report.where(accepted)
     created = utc_wall_time("received_at")
-    checkouts = judged.where(accepted).select(
+    checkouts = assessed.where(accepted).select(
         derived_id("checkout", "call_id").alias("id"), "user_id",
         F.col("cart_total").try_cast(MONEY).alias("total_amount"),
         F.lit("pending").alias("payment_status"), F.lit("processing").alias("order_status"),
@@ -537,7 +537,7 @@ SELECT l.* FROM latest l WHERE l.checkout_id IN (SELECT id FROM checkouts)
 
 
 def payable_checkouts(t: Tables, api_calls: DataFrame | None = None) -> DataFrame:
-    """Judge each payment start against the snapshot and build the gateway request for payable ones."""
+    """Assess each payment start against the snapshot and build the gateway request for payable ones."""
     log = api_calls if api_calls is not None else t.api_calls
     calls = K.distinct_calls(log, K.PAYMENT_INIT).select(
         "call_id", "actor_id", J.text("v", "$.checkoutId").alias("checkout_id")
@@ -547,7 +547,7 @@ def payable_checkouts(t: Tables, api_calls: DataFrame | None = None) -> DataFram
         F.lit(True).alias("owned"),
     ).join(lines_per_checkout(t.order_lines), "checkout_id", "left")
     emails = t.users.select(F.col("id").alias("actor_id"), "email")
-    judged = calls.join(checkouts, ["checkout_id", "actor_id"], "left").join(emails, "actor_id", "left")
+    assessed = calls.join(checkouts, ["checkout_id", "actor_id"], "left").join(emails, "actor_id", "left")
     outcome = (
         F.when(F.col("owned").isNull(), "not_found")
         .when(F.col("payment_status") == "paid", "already_paid")
@@ -555,7 +555,7 @@ def payable_checkouts(t: Tables, api_calls: DataFrame | None = None) -> DataFram
         .otherwise("payable")
     )
     payable = outcome == "payable"
-    return judged.select(
+    return assessed.select(
         "call_id", "checkout_id", outcome.alias("outcome"),
         F.when(payable, F.col("email")).alias("email"),
         F.when(payable, minor_units(F.col("total_amount"))).alias("amount_minor"),
@@ -572,14 +572,14 @@ WITH calls AS (
   SELECT call_id, actor_id,
          CASE WHEN json_valid(body) AND json_type(body::JSON) = 'OBJECT' THEN json_extract_string(body::JSON, '$.checkoutId') END AS checkout_id
   FROM calls
-), judged AS (
+), assessed AS (
   SELECT p.*, c.id IS NOT NULL AS owned, c.payment_status, c.total_amount,
          (SELECT count(*) FROM order_lines o WHERE o.checkout_id = c.id) AS n, u.email
   FROM parsed p LEFT JOIN checkouts c ON c.id = p.checkout_id AND c.user_id = p.actor_id
   LEFT JOIN users u ON u.id = p.actor_id
 ), labelled AS (
   SELECT *, CASE WHEN NOT owned THEN 'not_found' WHEN payment_status = 'paid' THEN 'already_paid'
-                 WHEN n = 0 THEN 'no_lines' ELSE 'payable' END AS outcome FROM judged
+                 WHEN n = 0 THEN 'no_lines' ELSE 'payable' END AS outcome FROM assessed
 )
 SELECT call_id, checkout_id, outcome,
        CASE WHEN outcome = 'payable' THEN email END AS email,
@@ -599,18 +599,18 @@ def cancel_checkouts(t: Tables, api_calls: DataFrame | None = None, restock: boo
         F.col("id").alias("checkout_id"), F.col("user_id").alias("actor_id"), "payment_status",
         F.lit(True).alias("owned"),
     )
-    judged = calls.join(owned, ["checkout_id", "actor_id"], "left")
+    assessed = calls.join(owned, ["checkout_id", "actor_id"], "left")
     is_owned = F.coalesce(F.col("owned"), F.lit(False))
     unpaid = F.coalesce(F.col("payment_status") != "paid", F.lit(True))
-    firsts = judged.where(is_owned & unpaid).groupBy("checkout_id").agg(F.min("seq").alias("cancel_seq"))
-    judged = judged.join(firsts, "checkout_id", "left")
+    firsts = assessed.where(is_owned & unpaid).groupBy("checkout_id").agg(F.min("seq").alias("cancel_seq"))
+    assessed = assessed.join(firsts, "checkout_id", "left")
     outcome = (
         F.when(~is_owned, "not_found")
         .when(~unpaid, "already_paid")
         .when(F.col("seq") > F.col("cancel_seq"), "not_found")
         .otherwise("cancelled")
     )
-    report = judged.select("call_id", "seq", "checkout_id", outcome.alias("outcome"))
+    report = assessed.select("call_id", "seq", "checkout_id", outcome.alias("outcome"))
     gone = report.where(F.col("outcome") == "cancelled").select(F.col("checkout_id").alias("id"))
     checkouts = t.checkouts.join(gone, "id", "left_anti")
     lines = t.order_lines.join(gone.withColumnRenamed("id", "checkout_id"), "checkout_id", "left_anti")
@@ -629,11 +629,11 @@ WITH calls AS (
   SELECT call_id, seq, actor_id,
          CASE WHEN json_valid(body) AND json_type(body::JSON) = 'OBJECT' THEN json_extract_string(body::JSON, '$.checkoutId') END AS checkout_id
   FROM calls
-), judged AS (
+), assessed AS (
   SELECT p.*, c.id IS NOT NULL AS owned, coalesce(c.payment_status <> 'paid', true) AS unpaid
   FROM parsed p LEFT JOIN checkouts c ON c.id = p.checkout_id AND c.user_id = p.actor_id
 ), firsts AS (
-  SELECT *, min(CASE WHEN owned AND unpaid THEN seq END) OVER (PARTITION BY checkout_id) AS cancel_seq FROM judged
+  SELECT *, min(CASE WHEN owned AND unpaid THEN seq END) OVER (PARTITION BY checkout_id) AS cancel_seq FROM assessed
 )
 SELECT call_id, seq, checkout_id,
        CASE WHEN NOT owned THEN 'not_found' WHEN NOT unpaid THEN 'already_paid'
@@ -723,7 +723,7 @@ def _price_carts_sql() -> str:
               THEN json_extract_string(item, '$.product_id') END AS product_id,
          {qty} AS qty
   FROM items it
-), judged AS (
+), assessed AS (
   SELECT q.*, p.id IS NOT NULL AS known, p.status, p.stock_quantity, p.price,
          coalesce(s.commission_rate, 15.00) AS rate,
          CASE WHEN q.product_id IS NULL OR coalesce(q.qty <= 0, true) THEN 'invalid_item'
@@ -734,7 +734,7 @@ def _price_carts_sql() -> str:
 ), per_cart AS (
   SELECT call_id, arg_min(reason, pos) FILTER (WHERE reason IS NOT NULL) AS item_reason,
          sum(price * qty::INTEGER) AS cart_total, count(*) AS n
-  FROM judged GROUP BY call_id
+  FROM assessed GROUP BY call_id
 )
 SELECT c.call_id, c.seq, c.user_id, coalesce(c.header_reason, p.item_reason, 'accepted') AS outcome,
        CASE WHEN coalesce(c.header_reason, p.item_reason) IS NULL THEN {_derived_id_sql('checkout', 'c.call_id')} END

@@ -1,7 +1,7 @@
 """Replay the whole call log against the snapshot, every writer in turn, to the state at the log's end.
 
 Writers run in dependency order (accounts, categories, products, posts,
-checkouts and settlement, escrow, reviews, withdrawals), each judged
+checkouts and settlement, escrow, reviews, withdrawals), each assessed
 against the state left by the ones before it. After each stage the changed
 tables are written to the run folder on shared storage and read back, so
 lineage stays short and a lost executor recomputes at most one stage.

@@ -91,7 +91,7 @@ def settlement_stream(spark: SparkSession, t: Tables, folder: str, out: str | No
                       files_per_batch: int | None = None) -> str:
     """Settle checkouts continuously from gateway records; each checkout once, however late.
 
-    Each micro-batch is judged by the batch settlement against the snapshot
+    Each micro-batch is assessed by the batch settlement against the snapshot
     plus every checkout settled by earlier batches (read back from this
     run's own output), with initializations taken from the landed log.
     Outputs go to ``out/<name>/batch_id=<id>``, overwritten if the batch is
