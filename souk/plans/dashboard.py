@@ -123,6 +123,32 @@ def seller_dashboard(t: Tables, sellers: DataFrame | None = None) -> DataFrame:
     )
 
 
+def seller_dashboard_parts(t: Tables) -> dict[str, DataFrame]:
+    """The seller dashboard as flat tables keyed by seller_id, one row per element.
+
+    Same content as ``seller_dashboard`` without nesting: a store with a very
+    large history stays spread over many rows and tasks instead of one row.
+    """
+    from souk.operators.settlement import ledger_entries
+
+    names = t.products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"),
+                              F.col("featured_image").alias("product_image"))
+    return {
+        "seller": t.sellers.select(F.col("id").alias("seller_id"), "store_name", "store_description",
+                                   "is_verified", "commission_rate"),
+        "products": C.with_categories(t, t.products),
+        "blogs": t.sellers.select(F.col("id").alias("seller_id"), F.col("user_id").alias("author_id")).join(
+            t.blog_posts, "author_id"),
+        "orders": t.order_lines.join(names, "product_id", "left").select(
+            "seller_id", "id", "product_id", "quantity", "unit_price", "subtotal", "seller_earning", "created_at",
+            "product_name", "product_image"),
+        "payments": ledger_entries(t).select("seller_id", "source_id", "amount", "entry_type", "source_type",
+                                             "beneficiary_type", "created_at"),
+        "wallet": t.seller_wallets,
+        "withdrawals": t.withdrawal_requests,
+    }
+
+
 SELLER_DASHBOARD_TABLES = [
     "sellers", "products", "product_categories", "categories", "blog_posts", "order_lines", "checkouts",
     "withdrawal_requests", "seller_wallets",

@@ -362,3 +362,15 @@ def test_rating_change_feed_insert_update_delete(spark):
     assert rows_of(feed, "seq", "op", "old_rating", "new_rating") == [(2, "update", 5, 3), (3, "delete", 3, None)]
     assert rows_of(RV.ratings_after_changes(stored, feed), "product_id", "average_rating", "review_count") == [
         ("p1", D("0.00"), 0)]
+
+
+def test_seller_dashboard_without_activity_has_empty_parts(spark):
+    from souk.plans.dashboard import seller_dashboard, seller_dashboard_parts
+
+    t = _shop(spark)
+    t = t.replace(sellers=t.sellers.unionByName(frame(spark, "sellers", [{"id": "s2", "user_id": "ux",
+                                                                         "store_name": "Quiet"}])))
+    doc = {r.seller_id: r for r in seller_dashboard(t).collect()}["s2"]
+    assert (doc.products, doc.blogs, doc.orders, doc.payments, doc.withdrawals, doc.wallet) == ([], [], [], [], [], None)
+    parts = seller_dashboard_parts(t)
+    assert parts["products"].where("seller_id = 's1'").count() == 3
