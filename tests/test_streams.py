@@ -83,3 +83,31 @@ def test_escrow_stream_equals_running_totals(spark, sf0001):
     out = escrow.escrow_release_stream(spark, folder, out=tempfile.mkdtemp(prefix="souk-escrow-out-"))
     got = spark_rows(escrow.released_holds(spark, out, jobs.ESCROW_END))
     assert got and got == spark_rows(escrow.released_to_date_batch(holds, jobs.ESCROW_END))
+
+
+def test_webhook_outcomes_match_a_brute_force_check(spark, sf001):
+    import hashlib
+    import hmac
+    import json
+
+    log = pq.read_table(os.path.join(sf001, "api_calls.parquet")).to_pylist()
+    expect = {}
+    for row in log:
+        if row["route"] != "POST /payments/webhook":
+            continue
+        body, sig = row["body"], row["signature"]
+        mac = hmac.new(jobs.WEBHOOK_SECRET.encode(), (body or "").encode("utf-8"), hashlib.sha512).hexdigest()
+        if sig is None or body is None or sig != mac:
+            outcome = "bad_signature"
+        else:
+            try:
+                doc = json.loads(body)
+            except ValueError:
+                doc = None
+            ok = isinstance(doc, dict) and doc.get("event") == "charge.success"
+            outcome = "passed" if ok else "ignored"
+        expect[row["call_id"]] = outcome
+    t = load_tables(spark, sf001, ["api_calls"])
+    got = {r.call_id: r.outcome for r in payments.payment_events(t.api_calls, jobs.WEBHOOK_SECRET).collect()}
+    assert got == expect
+    assert {"bad_signature", "passed"} <= set(got.values())
