@@ -6,7 +6,6 @@ import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from souk.operators import reviews as RV
 from souk.operators import settlement as M
