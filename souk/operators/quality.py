@@ -178,32 +178,90 @@ CHECK_FOREIGN_KEYS_SQL = "SELECT DISTINCT * FROM (\n" + "\nUNION ALL\n".join(
 ) + "\n)"
 
 
-def cascade_delete(t: Tables, keys: DataFrame | None = None) -> Result:
-    """Delete products with their links and reviews, refusing any still referenced by an order line.
+# References that delete their child rows when the parent row is deleted (child.column -> parent.id).
+CASCADING = {
+    ("sellers", "user_id"), ("seller_wallets", "seller_id"), ("reviews", "product_id"),
+    ("product_categories", "product_id"), ("product_categories", "category_id"), ("order_lines", "checkout_id"),
+}
+
+
+def _row_ids(table: str, df: DataFrame):
+    return row_key(table, df)
 
-    ``keys`` (column id) names the products; by default the rejected ones.
+
+def cascade_delete_rows(t: Tables, table: str, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows to delete for root keys of ``table``, following cascading references, and the refused roots.
+
+    Returns (doomed, refused): doomed has (root, table, row_key) for every
+    row that goes with a root key; refused has the roots that must stay
+    because a row they would delete is referenced by a non-cascading
+    reference from a row that is not deleted with it. Each level is a
+    semi-join down the fixed key graph, so nothing is collected. Only the
+    tables in the bundle are followed and checked.
+    """
+    roots = keys.select(F.col("id").alias("root")).distinct()
+    level = {table: t[table].join(roots, F.col("id") == F.col("root")).select("root", F.col("id").alias("pid"))}
+    doomed = [level[table].select("root", F.lit(table).alias("table"), F.col("pid").alias("row_key"))]
+    seen = {table}
+    frontier = [table]
+    while frontier:
+        parent = frontier.pop(0)
+        for child, col, target in FOREIGN_KEYS:
+            if target != parent or (child, col) not in CASCADING or child not in t:
+                continue
+            df = t[child]
+            rows = df.join(level[parent], F.col(col) == F.col("pid")).select(
+                "root", _row_ids(child, df).alias("row_key"), *([F.col("id").alias("cid")] if "id" in df.columns else
+                                                               [F.lit(None).cast("string").alias("cid")]))
+            doomed.append(rows.select("root", F.lit(child).alias("table"), "row_key"))
+            if child not in seen and "id" in df.columns and child != "seller_wallets":
+                level[child] = rows.where(F.col("cid").isNotNull()).select("root", F.col("cid").alias("pid"))
+                seen.add(child)
+                frontier.append(child)
+    gone = reduce(DataFrame.unionByName, doomed).distinct()
+    blocked = []
+    for child, col, target in FOREIGN_KEYS:
+        if (child, col) in CASCADING or target not in level or child not in t:
+            continue
+        df = t[child]
+        refs = df.where(F.col(col).isNotNull()).select(
+            F.col(col).alias("pid"), F.lit(child).alias("ref_table"), _row_ids(child, df).alias("ref_key"))
+        hits = refs.join(level[target], "pid").join(
+            gone.select("root", F.col("table").alias("ref_table"), F.col("row_key").alias("ref_key")),
+            ["root", "ref_table", "ref_key"], "left_anti")
+        blocked.append(hits.select("root"))
+    refused = reduce(DataFrame.unionByName, blocked).distinct() if blocked else roots.limit(0)
+    return gone.join(refused, "root", "left_anti"), refused
+
+
+def cascade_delete(t: Tables, keys: DataFrame | None = None, table: str = "products") -> Result:
+    """Delete keys of ``table`` with their cascading children, refusing keys still referenced elsewhere.
+
+    ``keys`` (column id) names the rows; by default the rejected products.
+    The report counts, per product key, the links and reviews removed.
     """
     if keys is None:
         keys = t.products.where(F.col("status") == "rejected").select("id")
-    keys = keys.select(F.col("id").alias("product_id")).distinct()
-    refused = keys.join(t.order_lines.select("product_id"), "product_id", "left_semi").withColumn("refused", F.lit(True))
-    assessed = keys.join(refused, "product_id", "left").withColumn("deleted", F.col("refused").isNull())
-    gone = assessed.where(F.col("deleted")).select("product_id")
-    links = t.product_categories.join(gone, "product_id", "left_semi").groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("links_removed"))
-    reviews = t.reviews.join(gone, "product_id", "left_semi").groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("reviews_removed"))
-    report = assessed.join(links, "product_id", "left").join(reviews, "product_id", "left").select(
-        "product_id", "deleted",
+    gone, refused = cascade_delete_rows(t, table, keys)
+    roots = keys.select(F.col("id").alias("root")).distinct()
+    counts = gone.groupBy("root").agg(
+        F.count_if(F.col("table") == "product_categories").alias("links_removed"),
+        F.count_if(F.col("table") == "reviews").alias("reviews_removed"),
+    )
+    report = roots.join(refused.withColumn("refused", F.lit(True)), "root", "left").join(counts, "root", "left").select(
+        F.col("root").alias(f"{table[:-1] if table.endswith('s') else table}_id"),
+        F.col("refused").isNull().alias("deleted"),
         F.coalesce("links_removed", F.lit(0).cast("long")).alias("links_removed"),
         F.coalesce("reviews_removed", F.lit(0).cast("long")).alias("reviews_removed"),
     )
-    return Result(
-        "report", report=report,
-        products=t.products.join(gone.withColumnRenamed("product_id", "id"), "id", "left_anti"),
-        product_categories=t.product_categories.join(gone, "product_id", "left_anti"),
-        reviews=t.reviews.join(gone, "product_id", "left_anti"),
-    )
+    out = Result("report", report=report)
+    for name in sorted({child for child, _, _ in FOREIGN_KEYS} | {table}):
+        if name not in t:
+            continue
+        df = t[name]
+        mine = gone.where(F.col("table") == name).select(F.col("row_key").alias("__k")).distinct()
+        out[name] = df.join(mine, _row_ids(name, df) == F.col("__k"), "left_anti")
+    return out
 
 
 CASCADE_DELETE_SQL = """

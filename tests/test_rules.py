@@ -374,3 +374,18 @@ def test_seller_dashboard_without_activity_has_empty_parts(spark):
     assert (doc.products, doc.blogs, doc.orders, doc.payments, doc.withdrawals, doc.wallet) == ([], [], [], [], [], None)
     parts = seller_dashboard_parts(t)
     assert parts["products"].where("seller_id = 's1'").count() == 3
+
+
+def test_cascade_delete_follows_the_key_graph_and_refuses_referenced_rows(spark):
+    t = _paid_shop(spark)
+    t = t.replace(
+        product_categories=frame(spark, "product_categories", [{"product_id": "p2", "category_id": "c1"}]),
+        reviews=frame(spark, "reviews", [{"id": "r1", "user_id": "u1", "product_id": "p2", "rating": 4}]),
+    )
+    keys = spark.createDataFrame([("p1",), ("p2",)], "id string")
+    res = Q.cascade_delete(t, keys)
+    assert rows_of(res.report, "product_id", "deleted", "links_removed", "reviews_removed") == [
+        ("p1", False, 0, 0), ("p2", True, 1, 1)]
+    assert sorted(r.id for r in res["products"].collect()) == ["p1", "p3"]
+    users = Q.cascade_delete(t, spark.createDataFrame([("us",), ("ua",)], "id string"), table="users")
+    assert rows_of(users.report, "user_id", "deleted") == [("ua", True), ("us", False)]
