@@ -389,3 +389,20 @@ def test_cascade_delete_follows_the_key_graph_and_refuses_referenced_rows(spark)
     assert sorted(r.id for r in res["products"].collect()) == ["p1", "p3"]
     users = Q.cascade_delete(t, spark.createDataFrame([("us",), ("ua",)], "id string"), table="users")
     assert rows_of(users.report, "user_id", "deleted") == [("ua", True), ("us", False)]
+
+
+def test_image_files_are_scanned_with_declared_types(spark):
+    import os
+    import tempfile
+
+    from souk.operators.assets import ingest_images, read_image_files
+
+    folder = tempfile.mkdtemp(prefix="souk-images-")
+    for name, data in [("a.PNG", b"\x89PNG"), ("b.txt", b"hello")]:
+        with open(os.path.join(folder, name), "wb") as fh:
+            fh.write(data)
+    files = read_image_files(spark, folder)
+    assert dict(rows_of(files, "path", "mimetype"))[f"file:{folder}/a.PNG"] == "image/png"
+    manifest = {r.file_name: r for r in ingest_images(files, "products").collect()}
+    assert manifest["a.PNG"].outcome == "accepted" and manifest["a.PNG"].data_uri == "data:image/png;base64,iVBORw=="
+    assert manifest["b.txt"].outcome == "not_an_image"
