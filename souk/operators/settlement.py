@@ -29,9 +29,13 @@ CURRENCY = "NGN"
 
 # --- gateway records ------------------------------------------------------------------------
 
-def screen_payments(api_calls: DataFrame, currency: str = CURRENCY) -> DataFrame:
-    """Screen landed transaction records; ``outcome`` is 'passed' or the first failed check."""
-    calls = K.distinct_calls(api_calls, K.GATEWAY_VERIFY)
+def screen_payments(api_calls: DataFrame, currency: str = CURRENCY, calls: DataFrame | None = None) -> DataFrame:
+    """Screen landed transaction records; ``outcome`` is 'passed' or the first failed check.
+
+    ``calls`` may carry distinct calls already read for several routes.
+    """
+    calls = K.distinct_calls(api_calls, K.GATEWAY_VERIFY) if calls is None else calls.where(
+        F.col("route") == K.GATEWAY_VERIFY)
     outcome = (
         F.when(~J.is_object("v"), "malformed_body")
         .when(F.coalesce(J.text("v", "$.status") != "success", F.lit(True)), "not_success")
@@ -75,9 +79,11 @@ FROM parsed
 """
 
 
-def payment_initializations(api_calls: DataFrame) -> DataFrame:
+def payment_initializations(api_calls: DataFrame, calls: DataFrame | None = None) -> DataFrame:
     """Gateway initializations with a JSON body: checkout_id, reference, access_code, seq, received_at."""
-    calls = K.distinct_calls(api_calls, K.GATEWAY_INIT).where(J.is_object("v"))
+    calls = K.distinct_calls(api_calls, K.GATEWAY_INIT) if calls is None else calls.where(
+        F.col("route") == K.GATEWAY_INIT)
+    calls = calls.where(J.is_object("v"))
     return calls.select(
         J.text("v", "$.checkoutId").alias("checkout_id"),
         J.text("v", "$.reference").alias("reference"),
@@ -100,10 +106,12 @@ def match_payments(t: Tables, api_calls: DataFrame | None = None) -> DataFrame:
     first payment per checkout that passes every check is the only one accepted.
     """
     log = api_calls if api_calls is not None else t.api_calls
-    passed = screen_payments(log).where(F.col("outcome") == "passed").select(
+    # One scan and one de-duplication serve both gateway routes.
+    gateway = K.distinct_calls(log, K.GATEWAY_VERIFY, K.GATEWAY_INIT)
+    passed = screen_payments(log, calls=gateway).where(F.col("outcome") == "passed").select(
         "call_id", "seq", "received_at", "checkout_id", "reference", "amount"
     )
-    inits = payment_initializations(log).where(F.col("checkout_id").isNotNull())
+    inits = payment_initializations(log, calls=gateway).where(F.col("checkout_id").isNotNull())
     events = passed.withColumn("init_reference", F.lit(None).cast("string")).unionByName(
         inits.select(
             F.lit(None).cast("string").alias("call_id"), "seq",
