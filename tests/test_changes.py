@@ -31,3 +31,20 @@ def test_apply_changes_latest_wins_and_deletes(spark):
     out = apply_changes(products, changes, delete_col="gone")
     assert rows_of(out, "id", "name", "status") == [("p1", "Green Tea", "rejected")]
     assert out.columns == products.columns
+
+
+def test_load_fails_naming_the_table_on_a_schema_difference(spark):
+    import tempfile
+
+    import pytest
+
+    from souk.sources.tables import SchemaMismatch, load_tables
+
+    folder = tempfile.mkdtemp(prefix="souk-schema-")
+    spark.createDataFrame([("c1", "Tea", "tea", 1)], "id string, name string, slug string, extra int").write.parquet(
+        f"{folder}/categories.parquet")
+    with pytest.raises(SchemaMismatch, match="categories"):
+        load_tables(spark, folder, ["categories"])
+    good = frame(spark, "categories", [{"id": "c1", "name": "Tea", "slug": "tea"}])
+    good.write.parquet(f"{folder}/good/categories.parquet")
+    assert load_tables(spark, f"{folder}/good", ["categories"]).categories.count() == 1
