@@ -1,10 +1,14 @@
 """Escrow release as a stateful stream with event-time timers.
 
 Holds arrive when their payment is verified and mature 192 hours later.
-State per seller keeps only the holds not yet matured (at most the
-seller's last eight days of sales) and the released total so far; a timer
-at the earliest pending maturity releases holds as the watermark passes
-them. A hold that arrives already behind the watermark is released at once.
+Timer state is keyed by (seller, day of maturity), so a store with a very
+large share of sales is split over many small states and tasks; a timer at
+the earliest pending maturity releases holds as the watermark passes them,
+and a hold that arrives already behind the watermark is released at once.
+Each micro-batch then adds the sellers' running released totals: a
+bucketed running sum within the batch plus a cumulative per-seller totals
+table carried from the previous batch, so a retried batch recomputes the
+same totals.
 """
 
 from __future__ import annotations
@@ -23,20 +27,20 @@ from souk.streaming.runtime import file_stream, run_folder, run_to_end, stage_in
 HOLD_STREAM_SCHEMA = (
     "seller_id string, order_id string, amount_cents long, available_us long, event_time timestamp"
 )
-RELEASE_SCHEMA = "order_id string, seller_id string, amount_cents long, available_us long, released_cents long"
-STATE_SCHEMA = (
-    "orders array<string>, cents array<long>, available array<long>, released long"
-)
+RELEASE_SCHEMA = "order_id string, seller_id string, amount_cents long, available_us long"
+STATE_SCHEMA = "orders array<string>, cents array<long>, available array<long>"
+# Maturity time per state key: a seller's pending holds are split by day of maturity.
+DAY_US = 24 * 3600 * 1_000_000
 
 
 def _release(key, batches, state):
-    """Add new holds to the seller's pending set and emit those at or behind the watermark."""
+    """Add new holds to this (seller, day) state and emit those at or behind the watermark."""
     seller = key[0]
     if state.exists:
-        orders, cents, avail, released = state.get
+        orders, cents, avail = state.get
         pending = list(zip(avail, orders, cents))
     else:
-        pending, released = [], 0
+        pending = []
     if not state.hasTimedOut:
         for pdf in batches:
             rows = pdf[pdf["order_id"].notna()]
@@ -48,16 +52,48 @@ def _release(key, batches, state):
     pending.sort()
     due = [p for p in pending if p[0] < watermark_us]
     rest = [p for p in pending if p[0] >= watermark_us]
-    out = []
-    for avail_us, order_id, amount in due:
-        released += int(amount)
-        out.append((order_id, seller, int(amount), int(avail_us), released))
     if rest:
-        state.update(([p[1] for p in rest], [int(p[2]) for p in rest], [int(p[0]) for p in rest], released))
+        state.update(([p[1] for p in rest], [int(p[2]) for p in rest], [int(p[0]) for p in rest]))
         state.setTimeoutTimestamp(int(rest[0][0] // 1000) + 1)
     else:
-        state.update(([], [], [], released))
-    yield pd.DataFrame(out, columns=["order_id", "seller_id", "amount_cents", "available_us", "released_cents"])
+        state.remove()
+    out = [(order_id, seller, int(amount), int(avail_us)) for avail_us, order_id, amount in due]
+    yield pd.DataFrame(out, columns=["order_id", "seller_id", "amount_cents", "available_us"])
+
+
+def _with_running_totals(spark: SparkSession, out: str):
+    """foreachBatch step: land the batch's releases, then add each seller's running released total.
+
+    The raw releases are written once, so the stateful step runs once per
+    batch; totals and running sums are computed from the written files, and
+    the cumulative per-seller totals of the previous batch carry over.
+    """
+    from souk.operators.sequence import sum_before
+    from souk.streaming.runtime import read_batches
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        raw_path = os.path.join(out, "raw", f"batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(raw_path)
+        landed = spark.read.parquet(raw_path)
+        previous = read_batches(spark, out, "totals", before=batch_id)
+        if previous is not None:
+            last = previous.agg(F.max("batch_id")).first()[0]
+            previous = previous.where(F.col("batch_id") == last).select("seller_id", "released_cents")
+        else:
+            previous = spark.createDataFrame([], "seller_id string, released_cents long")
+        earlier = sum_before(landed, "seller_id", "available_us", {"in_batch": F.col("amount_cents")},
+                             width=DAY_US, ties=["order_id"])
+        releases = earlier.join(previous.withColumnRenamed("released_cents", "carried"), "seller_id", "left").select(
+            "order_id", "seller_id", "amount_cents", "available_us",
+            (F.coalesce("carried", F.lit(0)) + F.col("in_batch") + F.col("amount_cents")).alias("released_cents"),
+        )
+        releases.write.mode("overwrite").parquet(os.path.join(out, "releases", f"batch_id={batch_id}"))
+        sums = landed.groupBy("seller_id").agg(F.sum("amount_cents").alias("added"))
+        totals = previous.join(sums, "seller_id", "full_outer").select(
+            "seller_id", (F.coalesce("released_cents", F.lit(0)) + F.coalesce("added", F.lit(0))).alias("released_cents"))
+        totals.write.mode("overwrite").parquet(os.path.join(out, "totals", f"batch_id={batch_id}"))
+
+    return write
 
 
 def hold_events(holds: DataFrame, created_col: str = "created_at") -> DataFrame:
@@ -71,15 +107,16 @@ def hold_events(holds: DataFrame, created_col: str = "created_at") -> DataFrame:
 def escrow_release_stream(spark: SparkSession, hold_folder: str, out: str | None = None) -> str:
     """Run the release stream over staged hold files; returns the run folder (releases under ``releases``)."""
     out = out or run_folder(spark, "escrow")
-    holds = file_stream(spark, hold_folder, HOLD_STREAM_SCHEMA)
+    holds = file_stream(spark, hold_folder, HOLD_STREAM_SCHEMA).withColumn(
+        "maturity_day", F.floor(F.col("available_us") / F.lit(DAY_US)))
     released = (
         holds.withWatermark("event_time", "0 seconds")
-        .groupBy("seller_id")
+        .groupBy("seller_id", "maturity_day")
         .applyInPandasWithState(_release, RELEASE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
     )
     writer = (
-        released.writeStream.format("parquet").outputMode("append")
-        .option("path", os.path.join(out, "releases"))
+        released.writeStream.outputMode("append")
+        .foreachBatch(_with_running_totals(spark, out))
         .option("checkpointLocation", os.path.join(out, "_checkpoint"))
     )
     run_to_end(writer)
@@ -105,7 +142,7 @@ def stage_holds(spark: SparkSession, holds: DataFrame, folder: str, end: dt.date
 
 def released_holds(spark: SparkSession, out: str, end: dt.datetime) -> DataFrame:
     """The stream's releases as money, up to the stream end."""
-    df = spark.read.parquet(os.path.join(out, "releases"))
+    df = spark.read.parquet(os.path.join(out, "releases")).drop("batch_id")
     return df.select(
         "order_id", "seller_id", (F.col("amount_cents") / F.lit(100)).cast("decimal(12,2)").alias("amount"),
         F.timestamp_micros("available_us").alias("available_at"),
