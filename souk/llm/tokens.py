@@ -8,6 +8,7 @@ ids are reused. Other tokenizers encode whole texts.
 
 from __future__ import annotations
 
+import gc
 import json
 import os
 from collections.abc import Iterable, Iterator
@@ -84,19 +85,18 @@ class TextEncoder:
         self._words.update((w, self._ids(w).tobytes()) for w in words if "\0" in w)
 
     def _learn(self, new: set[str]) -> None:
-        parts = {}
-        for word in new:
-            stem, mark = (word[:-1], word[-1]) if word[-1] in ",." else (word, "")
-            if stem.isalpha():
-                parts[word] = (stem.lower() if stem.isascii() else stem), mark
-        other = new - parts.keys()
-        stems = {stem for stem, _ in parts.values()} - self._words.keys()
-        if stems:
-            self._learn_letters(list(stems))
-        if other or "," not in self._words:
-            self._learn_any([",", ".", *other])
         known = self._words
-        known.update([(word, known[stem] + known[mark]) for word, (stem, mark) in parts.items()])
+        worded = [w for w in new if (w[:-1] if w[-1] in ",." else w).isalpha()]
+        bare = [w[:-1] if w[-1] in ",." else w for w in worded]
+        stems = [w.lower() if w.isascii() else w for w in bare]
+        unseen = set(stems) - known.keys()
+        if unseen:
+            self._learn_letters(list(unseen))
+        other = new.difference(worded)
+        if other or "," not in known:
+            self._learn_any([",", ".", *other])
+        for word, stem, plain in zip(worded, stems, bare):
+            known[word] = known[stem] if word is plain else known[stem] + known[word[-1]]
 
     def _add(self, new: set[str]) -> None:
         if len(self._words) + len(new) > WORDS_KEPT:
@@ -134,6 +134,8 @@ class TextEncoder:
 def encoder(spec: str) -> TextEncoder:
     """The process's encoder for a tokenizer, built once."""
     if spec not in _LOADED:
+        # Hundreds of thousands of small lasting objects make Python's default garbage collection a large cost.
+        gc.set_threshold(200_000, 100, 100)
         _LOADED.clear()
         _LOADED[spec] = TextEncoder(spec)
     return _LOADED[spec]
