@@ -62,6 +62,8 @@ def update_classes(feed: DataFrame, checkpoint: str, out: str) -> None:
 def _stream_session(spark: SparkSession) -> SparkSession:
     session = spark.newSession()
     session.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    # Without this every partition's store reserves megabytes of disk, however few digests it holds.
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     return session
 
