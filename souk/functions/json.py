@@ -12,6 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 NUMBER = "decimal(38,10)"
+# Follows the body inside an array: the parser stops after one value, so text behind the body would go unseen.
+_END = "end-of-body"
 
 
 def _col(c) -> Column:
@@ -19,8 +21,10 @@ def _col(c) -> Column:
 
 
 def parse_body(c="body") -> Column:
-    """Variant of the body text; NULL when it is not valid JSON."""
-    return F.try_parse_json(_col(c))
+    """Variant of the body text; NULL unless it is exactly one valid JSON value."""
+    whole = F.try_parse_json(F.concat(F.lit("["), _col(c), F.lit(f',"{_END}"]')))
+    alone = F.try_variant_get(whole, "$[1]", "string") == _END
+    return F.when(alone, F.try_variant_get(whole, "$[0]", "variant"))
 
 
 def node(v, path: str) -> Column:
@@ -112,7 +116,7 @@ def digits_or_whole_number(v, path: str) -> Column:
 
 def json_array_text(c) -> Column:
     """Parse JSON text holding an array; NULL when it is not an array."""
-    v = F.try_parse_json(_col(c))
+    v = parse_body(c)
     return F.when(is_array(v), v)
 
 

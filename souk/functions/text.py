@@ -46,10 +46,12 @@ SLUG_STYLES = {"plain": slug_plain, "trimmed": slug_trimmed, "strict": slug_stri
 
 
 def url_asset_id(url) -> Column:
-    """Asset id inside an image URL: the part after '/upload/', less a 'v<digits>/' prefix and the extension."""
-    after = F.get(F.split(_col(url), "/upload/"), 1)
-    unversioned = F.regexp_replace(after, "^v[0-9]+/", "")
-    return F.regexp_replace(unversioned, "\\.[^/.]+\\z", "")
+    """Asset id inside an image URL: all that follows the first '/upload/', without version folder and file extension.
+
+    NULL when the URL has no such part.
+    """
+    path = F.regexp_extract(_col(url), r"(?s)/upload/(?:v[0-9]+/)?(.*?)(?:\.[^/.]+)?\z", 1)
+    return F.when(_col(url).contains("/upload/"), path)
 
 
 def image_asset_id(image) -> Column:

@@ -19,45 +19,35 @@ def declared_type(path_col) -> F.Column:
     return F.coalesce(mapping[ext], F.lit("application/octet-stream"))
 
 
-def read_image_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Scan a folder of uploaded files: path, declared mimetype, length, content, and modification time as order."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+def read_image_files(spark: SparkSession, path: str, folder: str) -> DataFrame:
+    """Scan a folder of uploaded files into the columns that :func:`ingest_images` takes."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
     return files.select(
-        "path", declared_type(F.col("path")).alias("mimetype"), "length", "content",
-        F.unix_micros("modificationTime").alias("seq"),
+        F.col("path").alias("file_id"), F.lit(folder).alias("folder"),
+        F.regexp_extract("path", "([^/]+)\\z", 1).alias("file_name"), declared_type(F.col("path")).alias("mimetype"),
+        "content", F.col("modificationTime").alias("uploaded_at"),
     )
 
 
-def ingest_images(files: DataFrame, folder: str) -> DataFrame:
-    """Asset manifest: accept declared image types up to 10 MiB as data URIs; one asset per folder and name.
+def ingest_images(files: DataFrame) -> DataFrame:
+    """Asset manifest: one row per folder and file name, and one per refused file.
 
-    ``files`` has path, mimetype, length, content and seq (upload order). A
-    later upload of the same file name into the same folder replaces the
-    earlier one, so the latest accepted upload per name is kept.
+    Declared image types of up to 10 MiB are accepted as data URIs. A later
+    upload of the same name into the same folder replaces the earlier one. The
+    latest file is found without its content, which then moves once.
     """
-    name = F.regexp_extract(F.col("path"), "([^/]+)\\z", 1)
-    assessed = files.select(
-        "path", "mimetype", "length", "content", "seq", F.lit(folder).alias("folder"), name.alias("file_name"),
+    assessed = files.withColumn(
+        "outcome",
         F.when(~F.coalesce(F.col("mimetype").startswith("image/"), F.lit(False)), "not_an_image")
-        .when(F.coalesce(F.col("length"), F.length("content")) > MAX_IMAGE_BYTES, "too_large")
-        .otherwise("accepted").alias("outcome"),
-    )
-    ok = assessed.where(F.col("outcome") == "accepted")
-    latest = ok.groupBy("folder", "file_name").agg(
-        F.max_by(F.struct("path", "mimetype", "content", "seq"), F.col("seq")).alias("f"),
-        F.count(F.lit(1)).alias("uploads"),
-    )
-    stem = F.regexp_replace(F.col("file_name"), "\\.[^/.]+\\z", "")
-    manifest = latest.select(
-        "folder", "file_name", F.concat_ws("/", F.col("folder"), stem).alias("public_id"),
-        F.col("f.mimetype").alias("mimetype"),
-        F.concat(F.lit("data:"), F.col("f.mimetype"), F.lit(";base64,"),
-                 F.regexp_replace(F.base64(F.col("f.content")), "[\\r\\n]", "")).alias("data_uri"),
-        F.col("f.path").alias("path"), "uploads",
-        F.lit("accepted").alias("outcome"),
-    )
-    refused = assessed.where(F.col("outcome") != "accepted").select(
-        "folder", "file_name", F.lit(None).cast("string").alias("public_id"), "mimetype",
-        F.lit(None).cast("string").alias("data_uri"), "path", F.lit(1).cast("long").alias("uploads"), "outcome",
-    )
+        .when(F.octet_length("content") > MAX_IMAGE_BYTES, "too_large").otherwise("accepted"))
+    latest = assessed.where("outcome = 'accepted'").groupBy("folder", "file_name").agg(
+        F.max_by("file_id", F.struct("uploaded_at", "file_id")).alias("file_id"), F.count("*").alias("uploads"))
+    stem = F.regexp_replace("file_name", "\\.[^/.]+\\z", "")
+    uri = F.concat(F.lit("data:"), "mimetype", F.lit(";base64,"), F.regexp_replace(F.base64("content"), "[\\r\\n]", ""))
+    manifest = assessed.where("outcome = 'accepted'").join(latest.select("file_id", "uploads"), "file_id").select(
+        "file_id", "folder", "file_name", F.concat_ws("/", "folder", stem).alias("public_id"), "mimetype",
+        uri.alias("data_uri"), "uploads", "outcome")
+    refused = assessed.where("outcome <> 'accepted'").select(
+        "file_id", "folder", "file_name", F.lit(None).cast("string").alias("public_id"), "mimetype",
+        F.lit(None).cast("string").alias("data_uri"), F.lit(1).cast("long").alias("uploads"), "outcome")
     return manifest.unionByName(refused)

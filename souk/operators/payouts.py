@@ -19,7 +19,7 @@ from souk.functions.keys import derived_id, utc_wall_time
 from souk.functions.money import MONEY, minor_units, total
 from souk.operators.result import Result
 from souk.operators.sequence import sum_before
-from souk.operators.settlement import paid_lines, snapshot_holds, withdrawal_debits
+from souk.operators.settlement import hold_earnings, paid_lines, withdrawal_debits
 from souk.sources import calls as K
 from souk.session import ensure_checkpoint_dir
 from souk.sources.tables import Tables
@@ -158,13 +158,14 @@ def assess_decisions(t: Tables, api_calls: DataFrame, requests: DataFrame | None
         "call_id", "seq", "received_at", "actor_id",
         J.text("v", "$.requestId").alias("request_id"), J.text("v", "$.decision").alias("decision"),
     )
-    reqs = requests.select(F.col("id").alias("request_id"), F.col("status").alias("request_status"))
+    reqs = requests.select(F.col("id").alias("request_id"), F.col("status").alias("request_status"),
+                           F.lit(True).alias("stored"))
     assessed = calls.join(_admins(t), "actor_id", "left").join(reqs, "request_id", "left")
     pre = (
         F.when(~F.coalesce(F.col("decision").isin("approve", "reject"), F.lit(False)), "invalid_decision")
         .when(F.col("is_admin").isNull(), "not_admin")
-        .when(F.col("request_status").isNull(), "not_found")
-        .when(F.col("request_status") != "pending", "not_pending")
+        .when(F.col("stored").isNull(), "not_found")
+        .when(~F.col("request_status").eqNullSafe("pending"), "not_pending")
     )
     assessed = assessed.withColumn("pre", pre)
     firsts = assessed.where(F.col("pre").isNull()).groupBy("request_id").agg(F.min("seq").alias("decided_seq"))
@@ -209,7 +210,7 @@ def decide_withdrawals(t: Tables, api_calls: DataFrame | None = None) -> Result:
     recipients = t.sellers.select(F.col("id").alias("seller_id"), F.col("gateway_recipient_code").alias("recipient"))
     transfers = approved.join(recipients, "seller_id", "left").select(
         F.col("id").alias("request_id"), "seller_id", "recipient",
-        minor_units(F.col("amount")).alias("amount_minor"), F.lit("Seller withdrawal").alias("reason"),
+        minor_units(F.col("amount")).alias("amount_minor"), F.lit("Marketplace earnings").alias("reason"),
     )
     refunds = t.withdrawal_requests.join(decided.where(F.col("decision") == "rejected"), "id").groupBy(
         "seller_id"
@@ -240,7 +241,7 @@ decide_calls AS (
          CASE WHEN coalesce(d.decision NOT IN ('approve', 'reject'), true) THEN 'invalid_decision'
               WHEN NOT EXISTS (SELECT 1 FROM users u WHERE u.id = d.actor_id AND u.role = 'admin') THEN 'not_admin'
               WHEN r.id IS NULL THEN 'not_found'
-              WHEN r.status <> 'pending' THEN 'not_pending' END AS pre
+              WHEN r.status IS DISTINCT FROM 'pending' THEN 'not_pending' END AS pre
   FROM decide_parsed d LEFT JOIN withdrawal_requests r ON r.id = d.request_id
 ), decisions AS (
   SELECT p.*, coalesce(p.pre, CASE WHEN p.seq > min(CASE WHEN p.pre IS NULL THEN p.seq END) OVER (PARTITION BY p.request_id)
@@ -319,9 +320,17 @@ def apply_transfer_results(t: Tables, api_calls: DataFrame | None = None) -> Res
         .select(*t.seller_wallets.columns)
     )
     debits = withdrawal_debits(requests_after.join(done.select("id"), "id", "left_semi"))
+    finished = amounts.select(
+        derived_id("payout", "id").alias("id"), "seller_id", F.col("id").alias("withdrawal_request_id"), "amount",
+        F.when(F.col("result") == "paid", "success").otherwise("failed").alias("status"),
+        F.when(F.col("result") == "paid", F.col("reference")).alias("gateway_reference"),
+        F.when(F.col("result") == "paid", F.col("transfer_code")).alias("gateway_transfer_code"),
+        F.when(F.col("result") == "failed", F.col("error")).alias("failure_reason"),
+        utc_wall_time("received_at").alias("updated_at"),
+    )
     return Result(
         "report", report=report, withdrawal_requests=requests_after, seller_wallets=wallets, ledger=debits,
-        payout_results=done,
+        seller_payouts=finished,
     )
 
 
@@ -358,9 +367,7 @@ CUT_RELEASE = dt.datetime(2026, 11, 30, 1, 0, 0, tzinfo=dt.timezone.utc)
 def rebuilt_balances(t: Tables, released_by: dt.datetime = CUT_RELEASE) -> DataFrame:
     """Per seller balances rebuilt from facts: one union of signed parts, one grouped sum."""
     zero = F.lit(0).cast(MONEY)
-    holds = snapshot_holds(t).join(
-        paid_lines(t, verified_only=True).select(F.col("id").alias("order_id"), "subtotal"), "order_id"
-    )
+    holds = hold_earnings(paid_lines(t, verified_only=True), extra=("subtotal",))
     released = F.col("available_at") <= F.lit(released_by)
     from_lines = holds.select(
         "seller_id",

@@ -92,8 +92,10 @@ def payment_initializations(api_calls: DataFrame, calls: DataFrame | None = None
     )
 
 
-def lines_per_checkout(order_lines: DataFrame) -> DataFrame:
-    return order_lines.groupBy("checkout_id").agg(F.count(F.lit(1)).alias("line_count"))
+def lines_per_checkout(order_lines: DataFrame, named: DataFrame) -> DataFrame:
+    """Number of lines of the checkouts in ``named``; other lines are left out before any shuffle of lines they feed."""
+    lines = order_lines.select("checkout_id").join(named.select("checkout_id"), "checkout_id", "left_semi")
+    return lines.groupBy("checkout_id").agg(F.count(F.lit(1)).alias("line_count"))
 
 
 def match_payments(t: Tables, api_calls: DataFrame | None = None) -> DataFrame:
@@ -124,7 +126,7 @@ def match_payments(t: Tables, api_calls: DataFrame | None = None) -> DataFrame:
         F.col("id").alias("checkout_id"), F.lit(True).alias("found"),
         (F.col("payment_status") == "paid").alias("stored_paid"),
         F.col("gateway_reference").alias("stored_reference"), "total_amount",
-    ).join(lines_per_checkout(t.order_lines), "checkout_id", "left")
+    ).join(lines_per_checkout(t.order_lines, passed), "checkout_id", "left")
     init_ref = F.when(F.col("call_id").isNull(), F.struct(F.col("init_reference").alias("r")))
     assessed = last_before(events, "checkout_id", "seq", init_ref, "latest_init").join(checkouts, "checkout_id", "left")
     ref_now = F.when(F.col("latest_init").isNotNull(), F.col("latest_init.r")).otherwise(F.col("stored_reference"))
@@ -232,11 +234,11 @@ def wallet_deltas(lines: DataFrame) -> DataFrame:
     )
 
 
-def hold_earnings(lines: DataFrame, verified_col: str = "payment_verified_at") -> DataFrame:
-    """One escrow hold per paid line, available 192 hours after the payment was verified."""
+def hold_earnings(lines: DataFrame, verified_col: str = "payment_verified_at", extra: tuple[str, ...] = ()) -> DataFrame:
+    """One escrow hold per paid line, available 192 hours after the payment was verified; ``extra`` columns stay."""
     return lines.select(
         F.col("id").alias("order_id"), "seller_id", F.col("seller_earning").alias("amount"),
-        hold_until(F.col(verified_col)).alias("available_at"),
+        hold_until(F.col(verified_col)).alias("available_at"), *extra,
     )
 
 
@@ -514,12 +516,12 @@ def attach_payment_references(t: Tables, api_calls: DataFrame | None = None) ->
         F.col("w.access_code").alias("gateway_access_code"),
         F.col("w.received_at").alias("payment_initialized_at"),
     )
-    upd = report.withColumnRenamed("checkout_id", "id")
+    upd = report.withColumnRenamed("checkout_id", "id").withColumn("started", F.lit(True))
     checkouts = (
         t.checkouts.alias("c").join(upd.alias("u"), "id", "left")
         .select(
             *[
-                F.coalesce(F.col(f"u.{c}"), F.col(f"c.{c}")).alias(c)
+                F.when(F.col("u.started"), F.col(f"u.{c}")).otherwise(F.col(f"c.{c}")).alias(c)
                 if c in ("gateway_reference", "gateway_access_code", "payment_initialized_at")
                 else F.col(f"c.{c}")
                 for c in t.checkouts.columns
@@ -553,7 +555,7 @@ def payable_checkouts(t: Tables, api_calls: DataFrame | None = None) -> DataFram
     checkouts = t.checkouts.select(
         F.col("id").alias("checkout_id"), F.col("user_id").alias("actor_id"), "payment_status", "total_amount",
         F.lit(True).alias("owned"),
-    ).join(lines_per_checkout(t.order_lines), "checkout_id", "left")
+    ).join(lines_per_checkout(t.order_lines, calls), "checkout_id", "left")
     emails = t.users.select(F.col("id").alias("actor_id"), "email")
     assessed = calls.join(checkouts, ["checkout_id", "actor_id"], "left").join(emails, "actor_id", "left")
     outcome = (

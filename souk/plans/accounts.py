@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from souk.operators import accounts as A
 from souk.operators import quality as Q
+from souk.operators.assets import ingest_images as ingest
 from souk.sources.schemas import SNAPSHOT_TABLES
 from souk.sources.tables import load_tables
 
@@ -35,6 +36,14 @@ def check_foreign_keys(spark: SparkSession, path: str) -> DataFrame:
 
 
 def assign_payout_accounts(spark: SparkSession, path: str) -> DataFrame:
-    """Bank verification calls resolved against accounts the gateway already resolved for stored sellers."""
-    t = load_tables(spark, path, ["api_calls", "sellers", "users"])
-    return A.assign_payout_accounts(t, A.known_resolutions(t)).report
+    """Bank verification calls with the gateway's answers, and the bank details they give each store."""
+    t = load_tables(spark, path, ["api_calls", "sellers", "users", "account_resolutions"])
+    return A.assign_payout_accounts(t, t.account_resolutions).report
+
+
+def bank_directory(spark: SparkSession, path: str) -> DataFrame:
+    return A.bank_directory(spark.read.parquet(f"{path}/bank_lists.parquet"))
+
+
+def ingest_images(spark: SparkSession, path: str) -> DataFrame:
+    return ingest(spark.read.parquet(f"{path}/image_files.parquet"))

@@ -27,33 +27,14 @@ def search_page_counts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def blog_documents(spark: SparkSession, path: str) -> DataFrame:
-    """Documents of stored and newly published posts; links come from the log's uploads and edits."""
-    t = load_tables(spark, path, ["api_calls", "blog_posts", "users", "categories"])
-    posts, links = blogs_after_log(t)
-    return B.blog_documents(t.replace(blog_posts=posts), links)
+    t = load_tables(spark, path, ["blog_posts", "users", "blog_categories", "categories"])
+    return B.blog_documents(t, t.blog_categories)
 
 
 def blogs_in_category(spark: SparkSession, path: str) -> DataFrame:
-    """First page of every category's published posts after the log's uploads and edits."""
-    t = load_tables(spark, path, ["api_calls", "blog_posts", "users", "categories"])
-    posts, links = blogs_after_log(t)
-    return B.blogs_in_category(t.replace(blog_posts=posts), links, slug=None)
-
-
-def blogs_after_log(t):
-    """Posts and post-category links after the log's uploads and edits (the snapshot has no links).
-
-    The published posts and links feed both the edits and every later
-    output, so they are checkpointed once rather than recomputed per output.
-    """
-    from souk.session import ensure_checkpoint_dir
-
-    published = BW.publish_blogs(t)
-    ensure_checkpoint_dir(t.blog_posts.sparkSession)
-    posts = published["blog_posts"].checkpoint()
-    links = published["blog_categories"].checkpoint()
-    edited = BW.edit_blogs(t.replace(blog_posts=posts), links=links)
-    return edited["blog_posts"].checkpoint(), edited["blog_categories"].checkpoint()
+    """First page of every category's published posts."""
+    t = load_tables(spark, path, ["blog_posts", "users", "blog_categories", "categories"])
+    return B.blogs_in_category(t, t.blog_categories, slug=None)
 
 
 def publish_blogs(spark: SparkSession, path: str) -> DataFrame:

@@ -90,8 +90,10 @@ def seller_dashboard(t: Tables, sellers: DataFrame | None = None) -> DataFrame:
         F.struct("id", "store_name", "store_description", "is_verified", "commission_rate").alias("seller"),
     )
 
-    def newest(arr):
-        return F.array_sort(arr, lambda a, b: F.when(a["created_at"] > b["created_at"], -1)
+    def newest(arr):  # rows without a time come first
+        return F.array_sort(arr, lambda a, b: F.when(a["created_at"].isNull() & b["created_at"].isNotNull(), -1)
+                            .when(a["created_at"].isNotNull() & b["created_at"].isNull(), 1)
+                            .when(a["created_at"] > b["created_at"], -1)
                             .when(a["created_at"] < b["created_at"], 1)
                             .when(a["id"] < b["id"], -1).when(a["id"] > b["id"], 1).otherwise(0))
 
@@ -155,8 +157,11 @@ SELLER_DASHBOARD_TABLES = [
 ]
 
 
-def seller_dashboard_job(spark: SparkSession, path: str) -> DataFrame:
-    return seller_dashboard(load_tables(spark, path, SELLER_DASHBOARD_TABLES))
+def seller_dashboard_job(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Export every part of all sellers' dashboards as flat JSON rows and report each part's row count."""
+    parts = seller_dashboard_parts(load_tables(spark, path, SELLER_DASHBOARD_TABLES))
+    counts = export_parts(spark, parts, out or run_folder(spark, "seller-dashboard"))
+    return spark.createDataFrame([(name, counts[name]) for name in parts], "part string, rows bigint")
 
 
 def _admin_dashboard_sql() -> str:

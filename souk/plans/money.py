@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from souk.operators import bookkeeping
 from souk.operators import payouts as P
 from souk.operators import settlement as M
 from souk.sources.calls import call_log_summary
@@ -25,6 +26,19 @@ def match_payments(spark: SparkSession, path: str) -> DataFrame:
     return M.match_payments(t).drop("received_at")
 
 
+def unsettled_payments(spark: SparkSession, path: str) -> DataFrame:
+    return bookkeeping.unsettled_payments(load_tables(spark, path, ["api_calls", "checkouts", "order_lines"]))
+
+
+def seller_statements(spark: SparkSession, path: str) -> DataFrame:
+    return bookkeeping.seller_statements(
+        load_tables(spark, path, ["checkouts", "order_lines", "withdrawal_requests"]))
+
+
+def bought_together(spark: SparkSession, path: str) -> DataFrame:
+    return bookkeeping.bought_together(load_tables(spark, path, ["checkouts", "order_lines"]))
+
+
 def settle_payments(spark: SparkSession, path: str) -> DataFrame:
     return M.settle_payments(load_tables(spark, path, _SETTLE), persist=False).report
 

@@ -20,6 +20,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from souk.functions import json as J
 from souk.operators import accounts as A
 from souk.operators import blogs as BW
 from souk.operators import categories as CW
@@ -28,6 +29,7 @@ from souk.operators import products as PW
 from souk.operators import reviews as RV
 from souk.operators import settlement as M
 from souk.operators.content import no_links
+from souk.sources import calls as K
 from souk.sources.schemas import ALL_TABLES
 from souk.sources.tables import Tables, load_tables
 from souk.streaming.runtime import run_folder
@@ -42,6 +44,15 @@ def _materialize(spark: SparkSession, folder: str, stage: str, frames: dict[str,
     return out
 
 
+def without_late_cancellations(t: Tables, log: DataFrame) -> DataFrame:
+    """The log without cancellations that came after the checkout's accepted payment."""
+    paid = M.match_payments(t, log).where("outcome = 'accepted'").select("checkout_id", F.col("seq").alias("paid_seq"))
+    calls = K.distinct_calls(log, K.CHECKOUT_CANCEL).select(
+        "call_id", "seq", J.text("v", "$.checkoutId").alias("checkout_id"))
+    late = calls.join(paid, "checkout_id").where("seq > paid_seq").select("call_id")
+    return log.join(late, "call_id", "left_anti")
+
+
 def replay_call_log(spark: SparkSession, t: Tables, folder: str,
                     release_last_run: dt.datetime = M.RELEASE_LAST_RUN) -> dict[str, DataFrame]:
     """Apply every writer to the snapshot; returns the final tables (also written under ``folder``)."""
@@ -83,7 +94,7 @@ def replay_call_log(spark: SparkSession, t: Tables, folder: str,
                    "order_lines": state.order_lines.unionByName(carts["order_lines"])})
     refs = M.attach_payment_references(state, log)
     step("payment_references", {"checkouts": refs["checkouts"]})
-    cancelled = M.cancel_checkouts(state, log)
+    cancelled = M.cancel_checkouts(state, without_late_cancellations(state, log))
     step("cancellations", {"checkouts": cancelled["checkouts"], "order_lines": cancelled["order_lines"]})
     holds_before = M.snapshot_holds(state)
     settled = M.settle_payments(state, log, persist=False)
@@ -104,13 +115,10 @@ def replay_call_log(spark: SparkSession, t: Tables, folder: str,
     step("reviews_deleted", {"reviews": removed["reviews"]})
 
     cycle = P.withdrawal_cycle(state, log)
-    start = t.seller_wallets.select("seller_id", F.col("available_balance").alias("a0"))
     wallets = (
         state.seller_wallets.join(cycle.report.select("seller_id", F.col("available_balance").alias("a1"),
                                                       F.col("reserved_balance").alias("r1")), "seller_id", "left")
-        .join(start, "seller_id", "left")
-        .withColumn("available_balance",
-                    (F.col("available_balance") + F.coalesce(F.col("a1") - F.col("a0"), F.lit(0))).cast("decimal(12,2)"))
+        .withColumn("available_balance", F.coalesce(F.col("a1").cast("decimal(12,2)"), F.col("available_balance")))
         .withColumn("reserved_balance", F.coalesce(F.col("r1").cast("decimal(12,2)"), F.col("reserved_balance")))
         .select(*t.seller_wallets.columns)
     )

@@ -82,6 +82,11 @@ SCHEMAS: dict[str, StructType] = {
         ("approved_at", NTZ), ("processed_at", TZ), ("failure_reason", S),
         ("gateway_reference", S), ("gateway_transfer_code", S),
     ),
+    "blog_categories": _schema(("blog_id", S), ("category_id", S)),
+    "account_resolutions": _schema(
+        ("call_id", S), ("resolved_at", TZ), ("bank_code", S), ("account_number", S), ("account_name", S),
+        ("gateway_recipient_code", S), ("error", S),
+    ),
     "api_calls": _schema(
         ("call_id", S), ("seq", LongType()), ("received_at", TZ), ("occurred_at", TZ),
         ("actor_id", S), ("route", S), ("body", S), ("signature", S),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from souk.functions import json as J
 from souk.sources.calls import PAYLOAD_FIELDS
 from souk.sources.schemas import SCHEMAS
-from souk.streaming.runtime import batch_writer, call_stream, read_batches, run_folder, run_to_end
+from souk.streaming.runtime import batch_writer, call_stream, new_calls, read_batches, run_folder, run_to_end
 
 
 def _commands(batch: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def ingest_call_stream(spark: SparkSession, folder: str, out: str | None = None,
                .option("checkpointLocation", os.path.join(out, "_checkpoint_counts")))
 
     def landed(batch: DataFrame, batch_id: int) -> dict:
-        cmds = _commands(batch)
+        cmds = _commands(new_calls(spark, batch, batch_id, out, "commands", "quarantine"))
         return {
             "commands": cmds.where(F.col("readable")).drop("readable"),
             "quarantine": cmds.where(~F.col("readable")).select(

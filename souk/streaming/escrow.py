@@ -1,14 +1,14 @@
-"""Escrow release as a stateful stream with event-time timers.
-
-Holds arrive when their payment is verified and mature 192 hours later.
-Timer state is keyed by (seller, day of maturity), so a store with a very
-large share of sales is split over many small states and tasks; a timer at
-the earliest pending maturity releases holds as the watermark passes them,
-and a hold that arrives already behind the watermark is released at once.
-Each micro-batch then adds the sellers' running released totals: a
-bucketed running sum within the batch plus a cumulative per-seller totals
-table carried from the previous batch, so a retried batch recomputes the
-same totals.
+"""Escrow release as a stream of holds.
+
+Holds arrive when their payment is verified and mature 192 hours later. The
+latest event time seen so far is the stream's clock. Each micro-batch adds its
+holds to those still waiting, releases all that the clock has passed and leaves
+the rest for the next batch. The waiting holds are a table in the run folder,
+so they survive a restart, no store's holds meet in one task, and a hold that
+arrives late or out of order is released with its batch.
+
+Running totals per seller are summed over the landed releases in order of
+maturity when they are read, so late holds correct the totals after them.
 """
 
 from __future__ import annotations
@@ -16,138 +16,79 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from souk.functions.money import HOLD_HOURS
-from souk.streaming.runtime import file_stream, run_folder, run_to_end, stage_in_order
+from souk.operators.sequence import sum_before
+from souk.streaming.runtime import file_stream, run_folder, run_to_end
 
 HOLD_STREAM_SCHEMA = (
     "seller_id string, order_id string, amount_cents long, available_us long, event_time timestamp"
 )
-RELEASE_SCHEMA = "order_id string, seller_id string, amount_cents long, available_us long"
-STATE_SCHEMA = "orders array<string>, cents array<long>, available array<long>"
-# Maturity time per state key: a seller's pending holds are split by day of maturity.
-DAY_US = 24 * 3600 * 1_000_000
-
-
-def _release(key, batches, state):
-    """Add new holds to this (seller, day) state and emit those at or behind the watermark."""
-    seller = key[0]
-    if state.exists:
-        orders, cents, avail = state.get
-        pending = list(zip(avail, orders, cents))
-    else:
-        pending = []
-    if not state.hasTimedOut:
-        for pdf in batches:
-            rows = pdf[pdf["order_id"].notna()]
-            pending.extend(zip(rows["available_us"].tolist(), rows["order_id"].tolist(), rows["amount_cents"].tolist()))
-    if seller is None:
-        state.remove()
-        return
-    watermark_us = state.getCurrentWatermarkMs() * 1000
-    pending.sort()
-    due = [p for p in pending if p[0] < watermark_us]
-    rest = [p for p in pending if p[0] >= watermark_us]
-    if rest:
-        state.update(([p[1] for p in rest], [int(p[2]) for p in rest], [int(p[0]) for p in rest]))
-        state.setTimeoutTimestamp(int(rest[0][0] // 1000) + 1)
-    else:
-        state.remove()
-    out = [(order_id, seller, int(amount), int(avail_us)) for avail_us, order_id, amount in due]
-    yield pd.DataFrame(out, columns=["order_id", "seller_id", "amount_cents", "available_us"])
-
-
-def _with_running_totals(spark: SparkSession, out: str):
-    """foreachBatch step: land the batch's releases, then add each seller's running released total.
-
-    The raw releases are written once, so the stateful step runs once per
-    batch; totals and running sums are computed from the written files, and
-    the cumulative per-seller totals of the previous batch carry over.
-    """
-    from souk.operators.sequence import sum_before
-    from souk.streaming.runtime import read_batches
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        raw_path = os.path.join(out, "raw", f"batch_id={batch_id}")
-        batch.write.mode("overwrite").parquet(raw_path)
-        landed = spark.read.parquet(raw_path)
-        previous = read_batches(spark, out, "totals", before=batch_id)
-        if previous is not None:
-            last = previous.agg(F.max("batch_id")).first()[0]
-            previous = previous.where(F.col("batch_id") == last).select("seller_id", "released_cents")
-        else:
-            previous = spark.createDataFrame([], "seller_id string, released_cents long")
-        earlier = sum_before(landed, "seller_id", "available_us", {"in_batch": F.col("amount_cents")},
-                             width=DAY_US, ties=["order_id"])
-        releases = earlier.join(previous.withColumnRenamed("released_cents", "carried"), "seller_id", "left").select(
-            "order_id", "seller_id", "amount_cents", "available_us",
-            (F.coalesce("carried", F.lit(0)) + F.col("in_batch") + F.col("amount_cents")).alias("released_cents"),
-        )
-        releases.write.mode("overwrite").parquet(os.path.join(out, "releases", f"batch_id={batch_id}"))
-        sums = landed.groupBy("seller_id").agg(F.sum("amount_cents").alias("added"))
-        totals = previous.join(sums, "seller_id", "full_outer").select(
-            "seller_id", (F.coalesce("released_cents", F.lit(0)) + F.coalesce("added", F.lit(0))).alias("released_cents"))
-        totals.write.mode("overwrite").parquet(os.path.join(out, "totals", f"batch_id={batch_id}"))
-
-    return write
+WAITING_SCHEMA = "seller_id string, order_id string, amount_cents long, available_us long"
+
+
+def _sweep(spark: SparkSession, out: str):
+    """foreachBatch step: write waiting holds, the clock and the holds released by it, replacing a retry."""
+
+    def part(name: str, batch_id: int) -> str:
+        return os.path.join(out, name, f"batch_id={batch_id}")
+
+    def sweep(batch: DataFrame, batch_id: int) -> None:
+        now = batch.agg(F.max(F.unix_micros("event_time"))).first()[0] or 0
+        waiting = batch.where("order_id IS NOT NULL").select("seller_id", "order_id", "amount_cents", "available_us")
+        if batch_id:
+            before = spark.read.schema("clock_us long").parquet(part("clock", batch_id - 1)).first()[0]
+            left = spark.read.schema(WAITING_SCHEMA).parquet(part("waiting", batch_id - 1))
+            waiting = waiting.unionByName(left.where(F.col("available_us") > before))
+            now = max(now, before)
+        waiting.write.mode("overwrite").parquet(part("waiting", batch_id))
+        spark.createDataFrame([(now,)], "clock_us long").write.mode("overwrite").parquet(part("clock", batch_id))
+        due = spark.read.schema(WAITING_SCHEMA).parquet(part("waiting", batch_id)).where(F.col("available_us") <= now)
+        due.write.mode("overwrite").parquet(part("releases", batch_id))
+
+    return sweep
 
 
 def hold_events(holds: DataFrame, created_col: str = "created_at") -> DataFrame:
-    """Holds shaped for the stream: exact cents and microsecond maturity, keyed by seller."""
+    """Holds shaped for the stream: exact cents and microsecond maturity."""
     return holds.select(
         "seller_id", "order_id", (F.col("amount") * 100).cast("long").alias("amount_cents"),
         F.unix_micros("available_at").alias("available_us"), F.col(created_col).alias("event_time"),
     )
 
 
-def escrow_release_stream(spark: SparkSession, hold_folder: str, out: str | None = None) -> str:
-    """Run the release stream over staged hold files; returns the run folder (releases under ``releases``)."""
+def escrow_release_stream(spark: SparkSession, hold_folder: str, out: str | None = None,
+                          files_per_batch: int | None = None) -> str:
+    """Run the release stream over a folder of hold files; returns the run folder (releases under ``releases``)."""
     out = out or run_folder(spark, "escrow")
-    holds = file_stream(spark, hold_folder, HOLD_STREAM_SCHEMA).withColumn(
-        "maturity_day", F.floor(F.col("available_us") / F.lit(DAY_US)))
-    released = (
-        holds.withWatermark("event_time", "0 seconds")
-        .groupBy("seller_id", "maturity_day")
-        .applyInPandasWithState(_release, RELEASE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
-    )
-    writer = (
-        released.writeStream.outputMode("append")
-        .foreachBatch(_with_running_totals(spark, out))
-        .option("checkpointLocation", os.path.join(out, "_checkpoint"))
-    )
-    run_to_end(writer)
+    holds = file_stream(spark, hold_folder, HOLD_STREAM_SCHEMA, files_per_batch or 1000)
+    run_to_end(holds.writeStream.foreachBatch(_sweep(spark, out)).option(
+        "checkpointLocation", os.path.join(out, "_checkpoint")))
     return out
 
 
-# The heartbeat sits this far past the stream end: timers fire once the watermark is beyond them.
-HEARTBEAT_LEAD = dt.timedelta(milliseconds=10)
-
-
-def stage_holds(spark: SparkSession, holds: DataFrame, folder: str, end: dt.datetime, parts: int = 4) -> str:
-    """Stage hold events in arrival order, then a heartbeat just past ``end`` so timers up to it fire.
+def stage_holds(spark: SparkSession, holds: DataFrame, folder: str, end: dt.datetime, parts: int | None = None) -> str:
+    """Write hold events, and a row without a hold that moves the stream's clock to ``end``.
 
     A hold arrives when its payment is verified, which is 192 hours before it matures.
     """
     created = holds.withColumn("created_at", F.col("available_at") - F.make_dt_interval(F.lit(0), F.lit(HOLD_HOURS)))
     events = hold_events(created, "created_at")
-    stage_in_order(events, os.path.join(folder, "holds"), "event_time", parts)
-    tick = spark.createDataFrame([(None, None, 0, 0, end + HEARTBEAT_LEAD)], HOLD_STREAM_SCHEMA)
-    tick.write.mode("error").parquet(os.path.join(folder, "zz-heartbeat"))
+    events = events.repartition(parts) if parts else events
+    events.write.mode("error").parquet(os.path.join(folder, "holds"))
+    tick = spark.createDataFrame([(None, None, 0, 0, end)], HOLD_STREAM_SCHEMA)
+    tick.write.mode("error").parquet(os.path.join(folder, "clock"))
     return folder
 
 
 def released_holds(spark: SparkSession, out: str, end: dt.datetime) -> DataFrame:
-    """The stream's releases as money, up to the stream end."""
-    df = spark.read.parquet(os.path.join(out, "releases")).drop("batch_id")
-    return df.select(
+    """The stream's releases as money with running totals, up to the stream end."""
+    landed = spark.read.parquet(os.path.join(out, "releases")).select(
         "order_id", "seller_id", (F.col("amount_cents") / F.lit(100)).cast("decimal(12,2)").alias("amount"),
-        F.timestamp_micros("available_us").alias("available_at"),
-        (F.col("released_cents") / F.lit(100)).cast("decimal(22,2)").alias("released_to_date"),
-    ).where(F.col("available_at") <= F.lit(end))
+        F.timestamp_micros("available_us").alias("available_at"))
+    return released_to_date_batch(landed, end)
 
 
 # Microseconds of maturity time per bucket when the batch form sums a seller's earlier releases.
@@ -160,8 +101,6 @@ def released_to_date_batch(holds: DataFrame, end: dt.datetime) -> DataFrame:
     The running total is summed in (seller, hour-of-maturity) buckets, so a
     seller holding a large share of all holds is not one task.
     """
-    from souk.operators.sequence import sum_before
-
     due = holds.where(F.col("available_at") <= F.lit(end)).withColumn("available_us", F.unix_micros("available_at"))
     earlier = sum_before(due, "seller_id", "available_us", {"released_before": F.col("amount").cast("decimal(22,2)")},
                          width=RELEASE_BUCKET_US, ties=["order_id"])

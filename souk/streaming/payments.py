@@ -11,7 +11,7 @@ from souk.functions import json as J
 from souk.operators import settlement as M
 from souk.sources import calls as K
 from souk.sources.tables import Tables
-from souk.streaming.runtime import batch_writer, call_stream, read_batches, run_folder, run_to_end
+from souk.streaming.runtime import batch_writer, call_stream, new_calls, read_batches, run_folder, run_to_end
 
 SHA512_BLOCK = 128
 CHARGE_SUCCESS = "charge.success"
@@ -71,7 +71,7 @@ def payment_event_stream(spark: SparkSession, folder: str, secret: str, transact
     records = transactions.dropDuplicates(["record_reference"])
 
     def frames(batch: DataFrame, batch_id: int) -> dict:
-        events = batch.drop("received_at")
+        events = new_calls(spark, batch, batch_id, out, "events").drop("received_at")
         passed = events.where(F.col("outcome") == "passed")
         joined = passed.join(records, F.col("reference") == F.col("record_reference"), "left")
         return {
@@ -111,7 +111,7 @@ def settlement_stream(spark: SparkSession, t: Tables, folder: str, out: str | No
                 .withColumn("payment_status", F.when(F.col("done"), F.lit("paid")).otherwise(F.col("payment_status")))
                 .select(*t.checkouts.columns)
             )
-        result = M.settle_payments(t.replace(checkouts=checkouts), batch.unionByName(inits), persist=False)
+        result = M.settle_payments(t.replace(checkouts=checkouts), batch.unionByName(inits))
         return {
             "settled": result["settled"], "stock": result["stock"].select("product_id", "sold"),
             "wallet_deltas": result["wallet_deltas"], "holds": result["holds"], "ledger": result["ledger"],

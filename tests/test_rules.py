@@ -401,8 +401,8 @@ def test_image_files_are_scanned_with_declared_types(spark):
     for name, data in [("a.PNG", b"\x89PNG"), ("b.txt", b"hello")]:
         with open(os.path.join(folder, name), "wb") as fh:
             fh.write(data)
-    files = read_image_files(spark, folder)
-    assert dict(rows_of(files, "path", "mimetype"))[f"file:{folder}/a.PNG"] == "image/png"
-    manifest = {r.file_name: r for r in ingest_images(files, "products").collect()}
+    files = read_image_files(spark, folder, 'products')
+    assert dict(rows_of(files, "file_id", "mimetype"))[f"file:{folder}/a.PNG"] == "image/png"
+    manifest = {r.file_name: r for r in ingest_images(files).collect()}
     assert manifest["a.PNG"].outcome == "accepted" and manifest["a.PNG"].data_uri == "data:image/png;base64,iVBORw=="
     assert manifest["b.txt"].outcome == "not_an_image"

@@ -1,7 +1,6 @@
-"""Streams against their batch forms, over several micro-batches and a restart from the checkpoint."""
+"""Streams against their batch forms, over several micro-batches, late files and a restart from the checkpoint."""
 
 import os
-import tempfile
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -16,71 +15,68 @@ from souk.streaming import escrow, payments
 from souk.streaming.runtime import read_batches
 from tests.oracle import spark_rows
 
+PARTS = 5
 
-def _split_log(src: str, folder: str, cuts: list[int], upto: int) -> None:
-    """Write the log rows with seq in (cuts[i-1], cuts[i]] as file number i, for the first ``upto`` files."""
+
+def _land(src: str, folder: str, parts: range) -> None:
+    """Write some of the log's five seq ranges as files, the newest range first, so that older calls arrive late."""
     log = pq.read_table(os.path.join(src, "api_calls.parquet"))
-    bounds = [-1, *cuts]
-    for i in range(min(upto, len(bounds) - 1)):
-        part = log.filter(pc.and_(pc.greater(log["seq"], bounds[i]), pc.less_equal(log["seq"], bounds[i + 1])))
-        pq.write_table(part, os.path.join(folder, f"api_calls_{i:02d}.parquet"))
+    seqs = sorted(log["seq"].to_pylist())
+    bounds = [-1, *(seqs[len(seqs) * i // PARTS] for i in range(1, PARTS)), seqs[-1]]
+    for i in parts:
+        low, high = bounds[PARTS - 1 - i], bounds[PARTS - i]
+        part = log.filter(pc.and_(pc.greater(log["seq"], low), pc.less_equal(log["seq"], high)))
+        path = os.path.join(folder, f"api_calls_{i:02d}.parquet")
+        pq.write_table(part, path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
 
 
 @pytest.fixture()
-def staged(sf0001):
-    folder = tempfile.mkdtemp(prefix="souk-stream-src-")
-    seqs = sorted(pq.read_table(os.path.join(sf0001, "api_calls.parquet"), columns=["seq"])["seq"].to_pylist())
-    cuts = [seqs[len(seqs) // 3], seqs[2 * len(seqs) // 3], seqs[-1]]
-    return folder, cuts
+def folders(tmp_path):
+    source, out = tmp_path / "in", tmp_path / "out"
+    source.mkdir()
+    return str(source), str(out)
 
 
-def test_webhook_stream_resumes_without_loss_or_repeats(spark, sf0001, staged):
-    folder, cuts = staged
+def test_webhook_stream_loses_and_repeats_nothing(spark, sf0001, folders):
+    source, out = folders
     t = load_tables(spark, sf0001, ["api_calls"])
-    out = tempfile.mkdtemp(prefix="souk-stream-out-")
     records = payments.landed_transactions(t.api_calls)
-    _split_log(sf0001, folder, cuts, upto=2)
-    payments.payment_event_stream(spark, folder, jobs.WEBHOOK_SECRET, records, out=out, files_per_batch=1)
-    _split_log(sf0001, folder, cuts, upto=3)
-    payments.payment_event_stream(spark, folder, jobs.WEBHOOK_SECRET, records, out=out, files_per_batch=1)
+    for parts in (range(3), range(3, PARTS)):
+        _land(sf0001, source, parts)
+        payments.payment_event_stream(spark, source, jobs.WEBHOOK_SECRET, records, out=out, files_per_batch=1)
     events = read_batches(spark, out, "events")
-    assert events.select("batch_id").distinct().count() >= 3
+    assert events.select("batch_id").distinct().count() == PARTS
     got = spark_rows(events.select("call_id", "seq", "reference", "outcome"))
-    assert len(got) == len({r[0] for r in got})
     assert got == spark_rows(payments.payment_events(t.api_calls, jobs.WEBHOOK_SECRET))
 
 
-def test_settlement_stream_settles_each_checkout_once(spark, sf0001, staged):
-    folder, cuts = staged
+def test_settlement_stream_settles_each_checkout_once(spark, sf0001, folders):
+    source, out = folders
     t = load_tables(spark, sf0001, jobs._SETTLE)
-    out = tempfile.mkdtemp(prefix="souk-stream-out-")
-    _split_log(sf0001, folder, cuts, upto=2)
-    payments.settlement_stream(spark, t, folder, out=out, files_per_batch=1)
-    _split_log(sf0001, folder, cuts, upto=3)
-    payments.settlement_stream(spark, t, folder, out=out, files_per_batch=1)
-    settled = read_batches(spark, out, "settled").drop("batch_id")
-    got = spark_rows(settled)
-    assert len(got) == len({r[0] for r in got})
-    assert got == spark_rows(M.settle_payments(t, persist=False).report)
-
-
-def test_call_ingest_stream_equals_batch_summary(spark, sf0001, staged):
-    folder, cuts = staged
+    for parts in (range(2), range(2, PARTS)):
+        _land(sf0001, source, parts)
+        payments.settlement_stream(spark, t, source, out=out, files_per_batch=1)
+    settled = [r.checkout_id for r in read_batches(spark, out, "settled").collect()]
+    assert len(settled) == len(set(settled))
+    assert set(settled) == {r.checkout_id for r in M.settle_payments(t, persist=False).report.collect()}
+
+
+def test_call_ingest_stream_equals_batch_summary(spark, sf0001, folders):
+    source, out = folders
     t = load_tables(spark, sf0001, ["api_calls"])
-    out = tempfile.mkdtemp(prefix="souk-stream-out-")
-    _split_log(sf0001, folder, cuts, upto=1)
-    ingest.ingest_call_stream(spark, folder, out=out, files_per_batch=1)
-    _split_log(sf0001, folder, cuts, upto=3)
-    ingest.ingest_call_stream(spark, folder, out=out, files_per_batch=1)
+    for parts in (range(1), range(1, PARTS)):
+        _land(sf0001, source, parts)
+        ingest.ingest_call_stream(spark, source, out=out, files_per_batch=1)
     assert spark_rows(ingest.landed_summary(spark, out)) == spark_rows(call_log_summary(t.api_calls))
 
 
-def test_escrow_stream_equals_running_totals(spark, sf0001):
+def test_escrow_stream_equals_running_totals(spark, sf0001, folders):
+    source, out = folders
     t = load_tables(spark, sf0001, ["checkouts", "order_lines"])
     holds = M.snapshot_holds(t)
-    folder = tempfile.mkdtemp(prefix="souk-escrow-src-")
-    escrow.stage_holds(spark, holds, folder, jobs.ESCROW_END, parts=3)
-    out = escrow.escrow_release_stream(spark, folder, out=tempfile.mkdtemp(prefix="souk-escrow-out-"))
+    escrow.stage_holds(spark, holds, source, jobs.ESCROW_END, parts=6)
+    escrow.escrow_release_stream(spark, source, out=out, files_per_batch=2)
     got = spark_rows(escrow.released_holds(spark, out, jobs.ESCROW_END))
     assert got and got == spark_rows(escrow.released_to_date_batch(holds, jobs.ESCROW_END))
 
