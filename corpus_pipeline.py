@@ -12,31 +12,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from souk.llm import exact_dedup, jobs, pii, simhash
-from souk.llm.scratch import written
+from souk.llm.scratch import limit_batches, written
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
+    limit_batches(spark)
     return jobs.keep_good_documents(docs, spark.read.parquet(f"{path}/labels.parquet"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
     """One document of each group of equal texts."""
+    limit_batches(spark)
     return exact_dedup.drop_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
     """One document of each group of near-duplicates."""
+    limit_batches(spark)
     return simhash.drop_near_duplicates(docs)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
     """All documents, with personal data replaced by its kind."""
+    limit_batches(spark)
     return pii.redact(docs, length="n_chars" if "n_chars" in docs.columns else None)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
     """The place of every piece of every document in the training sequences."""
+    limit_batches(spark)
     return jobs.pack_documents(docs)
 
 

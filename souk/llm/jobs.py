@@ -12,12 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souk.llm import bpe, exact_dedup, packing, pii, quality, simhash, token_files, toxicity, vector_links
-from souk.llm.scratch import new_folder, written
+from souk.llm.scratch import limit_batches, new_folder, written
 
 SEQUENCE_LENGTH = 2048
 
 
 def _table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    limit_batches(spark)
     return spark.read.parquet(f"{path}/{name}.parquet")
 
 

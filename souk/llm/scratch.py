@@ -13,6 +13,15 @@ from souk.session import ensure_checkpoint_dir
 
 BATCH_ROWS = 2000
 BATCH_BYTES = 8_000_000
+# Texts are long: Spark's usual 10,000 rows at a time would take hundreds of megabytes in every Python worker.
+TEXTS_PER_BATCH = 1000
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Let this session hand Python workers at most :data:`TEXTS_PER_BATCH` rows at a time."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= TEXTS_PER_BATCH:
+        spark.conf.set(setting, str(TEXTS_PER_BATCH))
 
 
 def new_folder(spark: SparkSession, name: str) -> str:

@@ -16,7 +16,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 
 # Words kept per process in each of two generations: the older one goes when the newer is full.
-WORDS_KEPT = 400_000
+WORDS_KEPT = 300_000
 GROUP_CHARS = 1_000_000
 GROUP_TEXTS = 1000
 # The way of splitting for which words can be encoded one by one.
