@@ -3,7 +3,8 @@
 Documents are cut into pieces of at most ``capacity`` tokens. Shortest-pack-first
 packing then works on the histogram of piece lengths alone: lengths are placed
 longest first, each into the packs that hold least so far, and only the number
-of packs of each pattern is kept. Pieces take their place in the patterns by
+of packs of each pattern is kept. Where no pack has room, new packs take as many
+pieces of that length as fit, so one common short length leaves little padding. Pieces take their place in the patterns by
 their rank among the pieces of equal length.
 
 The driver sees the histogram (at most ``capacity`` rows) and the patterns made
@@ -74,7 +75,9 @@ def pack_patterns(histogram: dict[int, int], capacity: int) -> list[tuple[int, t
                     open_packs[free].append([packs - taken, lengths])
                 spaces[free] = bool(open_packs[free])
             else:
-                free, taken, lengths = capacity, left, ()
+                each = min(left, capacity // length)
+                free, taken, lengths = capacity - (each - 1) * length, left // each, (length,) * (each - 1)
+                left -= taken * (each - 1)
             open_packs[free - length].append([taken, (*lengths, length)])
             spaces[free - length] = True
             left -= taken

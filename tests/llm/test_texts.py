@@ -95,6 +95,12 @@ def test_patterns_hold_the_histogram(histogram):
     assert held == histogram
 
 
+@pytest.mark.parametrize("histogram", [{100: 1001}, {100: 5000, **dict.fromkeys(range(1, 2049), 5)}])
+def test_one_common_short_length_leaves_little_padding(histogram):
+    packs = sum(n for n, _ in packing.pack_patterns(histogram, 2048))
+    assert sum(length * n for length, n in histogram.items()) > 0.95 * 2048 * packs
+
+
 def test_token_files_read_back_in_id_order(spark, tokenizer_file, tmp_path):
     path, folder = tokenizer_file("word_bpe_49k.json"), f"{tmp_path}/files"
     manifest = token_files.write_token_files(docs_of(spark, ODD_TEXTS).orderBy("text"), folder, path, 2, length=16)
