@@ -12,8 +12,8 @@ digest are told apart there.
 
 Texts are equal when identical after lower-casing A-Z; NULL counts as empty.
 The row with the largest id of a group stays. Rows that repeat both id and
-text count as copies and share their id's decision. An empty table gives an
-empty result.
+text count as copies and are marked alike; ``drop_copies`` leaves one of them.
+An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from souk.llm.rows import drop_rows
 from souk.llm.scratch import new_folder, written
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -102,6 +103,6 @@ def find_copies(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "tex
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows whose text a row with a larger id repeats."""
-    dropped = find_copies(docs, id_col=id_col, text_col=text_col).where("not kept").select(F.col("id").alias(id_col))
-    return docs.join(dropped.distinct(), id_col, "left_anti").select(docs.columns)
+    """One row of ``docs`` for each text: one with the largest id. A NULL id is smaller than any other."""
+    found = find_copies(docs, id_col=id_col, text_col=text_col).where("group_size > 1")
+    return drop_rows(docs, F.col(id_col), sha256(ascii_lower(F.col(text_col))), found)

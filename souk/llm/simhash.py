@@ -33,6 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from souk.llm.components import Forest, connected_components
+from souk.llm.rows import drop_rows
 from souk.llm.scratch import written
 
 SEED = 42
@@ -147,23 +148,40 @@ def _links(batches: Iterable[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBa
         yield pa.record_batch(_shard_links(*(np.concatenate(c) for c in zip(*waiting)), bits), schema=_LINKS_ARROW)
 
 
+def _grouped(docs: DataFrame, words: int, bits: int, id_col: str, text_col: str) -> DataFrame:
+    """``id``, ``fingerprint`` and text ``digest`` of every row, with the ``first`` row of its group."""
+    prints = written(docs.select(
+        F.col(id_col).cast("long").alias("id"), fingerprints(F.col(text_col), words).alias("fingerprint"),
+        _digest(text_col).alias("digest")), "fingerprints")
+    # NULL ids come last, so they name a group only where it has no other.
+    row = F.struct(F.col("id").isNull().alias("unnamed"), "id", "digest")
+    distinct = written(prints.groupBy("fingerprint").agg(F.min(row).alias("first")), "distinct-fingerprints")
+    # Links connect fingerprints, not ids: an id may repeat with another text.
+    nodes = distinct.select(F.col("fingerprint").alias("id"), "fingerprint")
+    shards = _shards(nodes, bits).repartition("shard").sortWithinPartitions("shard")
+    links = shards.mapInArrow(lambda batches: _links(batches, bits), "a long, b long")
+    linked = written(distinct.join(connected_components(links).withColumnRenamed("node", "fingerprint"), "fingerprint"),
+                     "linked-fingerprints")
+    firsts = linked.groupBy("component").agg(F.min("first").alias("group_first"))
+    named = distinct.join(linked.join(firsts, "component").select("fingerprint", "group_first"), "fingerprint", "left")
+    named = named.select("fingerprint", F.coalesce("group_first", "first").alias("first"))
+    return prints.join(named, "fingerprint")
+
+
+def _digest(text_col: str) -> Column:
+    return F.unhex(F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256))
+
+
 def near_duplicates(docs: DataFrame, words: int = 3, bits: int = 3, *, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """``id``, ``fingerprint`` (long) and ``component`` (smallest id reachable over links) of every row."""
-    prints = written(docs.select(F.col(id_col).cast("long").alias("id"),
-                                 fingerprints(F.col(text_col), words).alias("fingerprint")), "fingerprints")
-    distinct = written(prints.groupBy("fingerprint").agg(F.min("id").alias("id")), "distinct-fingerprints")
-    shards = _shards(distinct, bits).repartition("shard").sortWithinPartitions("shard")
-    links = shards.mapInArrow(lambda batches: _links(batches, bits), "a long, b long")
-    groups = connected_components(links).withColumnRenamed("node", "id")
-    named = distinct.join(groups, "id", "left").select(
-        "fingerprint", F.coalesce("component", "id").alias("component"))
-    return prints.join(named, "fingerprint").select("id", "fingerprint", "component")
+    found = _grouped(docs, words, bits, id_col, text_col)
+    return found.select("id", "fingerprint", F.col("first.id").alias("component"))
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 3, bits: int = 3, *, id_col: str = "doc_id",
                          text_col: str = "text") -> DataFrame:
-    """``docs`` with the smallest id of each group of near-duplicates."""
-    found = near_duplicates(docs, words, bits, id_col=id_col, text_col=text_col)
-    dropped = found.where("id <> component").select(F.col("id").alias(id_col)).distinct()
-    return docs.join(dropped, id_col, "left_anti").select(docs.columns)
+    """One row of ``docs`` for each group of near-duplicates: one with the smallest id."""
+    found = _grouped(docs, words, bits, id_col, text_col)
+    kept = F.expr("id <=> first.id and digest = first.digest").alias("kept")
+    return drop_rows(docs, F.col(id_col), _digest(text_col), found.select("id", "digest", kept))

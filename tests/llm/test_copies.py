@@ -45,10 +45,18 @@ def test_exact_copies_ignore_ascii_case_only(spark):
                    (6, 6, 2, True), (7, 7, 2, True)}
     kept = exact_dedup.drop_copies(docs_of(spark, rows))
     assert kept.columns == ["doc_id", "text", "kept", "id"]
-    assert sorted(r.doc_id for r in kept.collect()) == [2, 3, 4, 6, 7, 7]
+    assert sorted(r.doc_id for r in kept.collect()) == [2, 3, 4, 6, 7]
     assert exact_dedup.find_copies(docs_of(spark, [])).count() == 0
 
 
+@pytest.mark.parametrize("drop, kept_id", [(exact_dedup.drop_copies, 9), (simhash.drop_near_duplicates, 5)])
+def test_one_row_of_each_text_stays_where_ids_repeat_or_are_null(spark, drop, kept_id):
+    a, b, c, d, e = ("red green blue", "one two three four", "sun moon", "north south", "salt and pepper")
+    rows = [(5, a), (5, b), (9, a), (7, c), (7, c), (None, d), (3, d), (None, e), (None, e)]
+    got = [(r.doc_id, r.text) for r in drop(docs_of(spark, rows)).collect()]
+    assert sorted(got, key=str) == sorted([(kept_id, a), (5, b), (7, c), (3, d), (None, e)], key=str)
+
+
 def test_texts_that_share_a_digest_are_compared_in_full(spark):
     rows = [(1, "aa"), (2, "bb"), (3, "AA"), (4, "ccc")]
     found = exact_dedup.find_copies(docs_of(spark, rows), digest=lambda text: F.length(text).cast("string").cast("binary"))
