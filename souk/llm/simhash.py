@@ -12,7 +12,7 @@ steps that lose no pair:
    bound both lie at the same distances from every vantage point of the slice:
    those distances name their shard.
 2. A shard is split into rings by distance to a full-width vantage point. Rows
-   within ``bits`` of the next ring are copied there, so boundary-crossing
+   within ``bits`` of further rings are copied there, so boundary-crossing
    pairs meet.
 3. In a ring, a vantage-point tree prunes branches by triangle bounds.
 
@@ -81,7 +81,7 @@ def _shards(prints: DataFrame, bits: int) -> DataFrame:
         distances = [F.bit_count(own.bitwiseXOR(F.lit(_signed(v & mask)))) for v in _VANTAGE]
         slices.append(F.xxhash64(F.lit(i), *distances))
     distance = F.bit_count(value.bitwiseXOR(F.lit(_signed(_VANTAGE[0]))))
-    rings = F.array_distinct(F.array(F.floor(distance / RING), F.floor((distance + bits) / RING)))
+    rings = F.sequence(F.floor(distance / RING), F.floor((distance + bits) / RING))
     cut = prints.select("id", "fingerprint", F.explode(F.array(*slices)).alias("slice"), rings.alias("rings"))
     ringed = cut.select("id", "fingerprint", "slice", F.explode("rings").alias("ring"))
     return ringed.select(F.xxhash64("slice", "ring").alias("shard"), "id", "fingerprint")
@@ -137,7 +137,8 @@ def _links(batches: Iterable[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBa
     """Links of whole shards; the rows of a shard that may go on wait for the next batch."""
     waiting: list[list[np.ndarray]] = []
     for batch in batches:
-        columns = [c.to_numpy() for c in batch.columns]
+        shard, ids, prints = (c.to_numpy() for c in batch.columns)
+        columns = [shard, ids, prints.view(np.uint64)]  # bits of a negative number would be counted on its absolute value
         waiting.append(columns)
         if waiting[0][0][0] != columns[0][-1]:
             held = [np.concatenate(c) for c in zip(*waiting)]

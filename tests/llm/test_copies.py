@@ -98,6 +98,19 @@ def test_near_duplicates_match_all_pairs(spark):
     assert simhash.near_duplicates(docs_of(spark, [])).count() == 0
 
 
+@pytest.mark.parametrize("bits, flipped", [(3, [63]), (3, [0, 63]), (3, [5, 62, 63]), (9, range(7, 15)), (12, range(7, 19))])
+def test_shards_lose_no_pair(spark, bits, flipped):
+    def signed(value):
+        return value - 2**64 if value >= 2**63 else value
+
+    near = simhash._VANTAGE[0] ^ 0b1111111  # seven bits from the first vantage point
+    far = near ^ sum(1 << i for i in flipped)
+    prints = spark.createDataFrame([(1, signed(near)), (2, signed(far))], "id long, fingerprint long")
+    shards = simhash._shards(prints, bits).coalesce(1).sortWithinPartitions("shard")
+    links = shards.mapInArrow(lambda batches: simhash._links(batches, bits), "a long, b long").collect()
+    assert {frozenset(link) for link in links} == {frozenset((1, 2))}
+
+
 @pytest.mark.parametrize("spread", [2, 6, 20])
 def test_vantage_point_tree_finds_every_link(spread):
     rng = np.random.default_rng(spread)
