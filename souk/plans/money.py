@@ -7,14 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from souk.operators import bookkeeping
 from souk.operators import payouts as P
 from souk.operators import settlement as M
-from souk.sources.calls import call_log_summary
-from souk.sources.tables import load_tables
+from souk.sources.tables import load_tables, table_path
+from souk.streaming.calls import ingest_call_stream, landed_summary
 
 _SETTLE = ["api_calls", "checkouts", "order_lines", "products", "sellers", "seller_wallets", "users"]
 
 
 def ingest_api_calls(spark: SparkSession, path: str) -> DataFrame:
-    return call_log_summary(load_tables(spark, path, ["api_calls"]).api_calls)
+    """Land each route's command table and the quarantine in a run folder, and count what was landed."""
+    load_tables(spark, path, ["api_calls"])
+    # A stream takes a single file only by a pattern; this one also fits a folder of files.
+    source = f"{table_path(path, 'api_calls')[:-1]}[t]"
+    return landed_summary(spark, ingest_call_stream(spark, source, glob=None))
 
 
 def screen_payments(spark: SparkSession, path: str) -> DataFrame:

@@ -8,6 +8,8 @@ reaches the Parquet scan, and parse each distinct body once into a VARIANT.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -72,6 +74,9 @@ PAYLOAD_FIELDS: dict[str, list[str]] = {
     CATEGORY_DEACTIVATE: ["names"],
 }
 
+# Quarantine reason of a readable call on a route without a command table.
+UNKNOWN_ROUTE = "unknown_route"
+
 CALL_COLUMNS = ["call_id", "seq", "received_at", "occurred_at", "actor_id", "route", "body", "signature"]
 
 
@@ -95,15 +100,22 @@ def command_table(api_calls: DataFrame, route: str) -> DataFrame:
     return calls.where(J.is_object("v")).select("call_id", "seq", "received_at", "actor_id", *fields)
 
 
+def command_table_name(route: str) -> str:
+    """Folder name of a route's command table, e.g. ``patch_category_admin_approve``."""
+    return re.sub("[^a-z0-9]+", "_", route.lower()).strip("_")
+
+
 def quarantine(api_calls: DataFrame) -> DataFrame:
-    """Distinct calls whose body is not a JSON object, with the reason."""
+    """Distinct calls that no command table holds, with the reason: a body that isn't a JSON object, or the route."""
     calls = distinct_calls(api_calls)
+    known = F.coalesce(F.col("route").isin(*PAYLOAD_FIELDS), F.lit(False))
     reason = (
         F.when(F.col("body").isNull(), "missing_body")
         .when(F.col("v").isNull(), "unparsable_json")
-        .otherwise("not_an_object")
+        .when(~J.is_object("v"), "not_an_object")
+        .otherwise(UNKNOWN_ROUTE)
     )
-    return calls.where(~J.is_object("v")).select("call_id", "seq", "route", reason.alias("reason"), "body")
+    return calls.where(~J.is_object("v") | ~known).select("call_id", "seq", "route", reason.alias("reason"), "body")
 
 
 def call_log_summary(api_calls: DataFrame) -> DataFrame:

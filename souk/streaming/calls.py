@@ -7,72 +7,60 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from souk.functions import json as J
-from souk.sources.calls import PAYLOAD_FIELDS
+from souk.sources import calls as K
 from souk.sources.schemas import SCHEMAS
-from souk.streaming.runtime import batch_writer, call_stream, new_calls, read_batches, run_folder, run_to_end
+from souk.streaming.runtime import call_stream, new_calls, read_batches, run_folder, run_to_end
 
+_SUMMARY = "route string, calls long, copies long, malformed long"
 
-def _commands(batch: DataFrame) -> DataFrame:
-    """Distinct calls of a batch with their payload fields as a text map, by route."""
-    v = J.parse_body("body")
-    fields = sorted({f for names in PAYLOAD_FIELDS.values() for f in names})
-    payload = F.map_from_arrays(
-        F.array(*[F.lit(f) for f in fields]), F.array(*[J.text(v, f"$.{f}") for f in fields])
-    )
-    return batch.select(
-        "call_id", "seq", "received_at", "actor_id", "route", J.is_object(v).alias("readable"),
-        F.map_filter(payload, lambda k, x: x.isNotNull()).alias("payload"),
-    )
 
+def ingest_call_stream(spark: SparkSession, folder: str, out: str | None = None, files_per_batch: int | None = None,
+                       glob: str | None = "api_calls*.parquet") -> str:
+    """Land the call log from a stream: row counts, one command table per route and the quarantine.
 
-def ingest_call_stream(spark: SparkSession, folder: str, out: str | None = None,
-                       files_per_batch: int | None = None) -> str:
-    """Land the call log from a stream: raw row counts, command tables by route and the quarantine.
-
-    Two checkpointed queries share the source: one counts every row (so
-    redelivered copies are measured), the other drops copies and lands each
-    distinct call once, partitioned by route.
+    Each micro-batch first lands its new calls by route, so a command table
+    reads only its own route's calls. Started again on the same ``out``, the
+    stream goes on behind the last finished batch; a batch that was cut off is
+    written anew.
     """
     out = out or run_folder(spark, "call-ingest")
-    reader = spark.readStream.schema(SCHEMAS["api_calls"]).option("pathGlobFilter", "api_calls*.parquet")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    raw = reader.parquet(folder)
-
-    def counts(batch: DataFrame, batch_id: int) -> dict:
-        return {"arrivals": batch.groupBy("route").agg(F.count(F.lit(1)).alias("rows"))}
+    names = {route: K.command_table_name(route) for route in K.PAYLOAD_FIELDS}
+    table = F.create_map(*[F.lit(x) for pair in names.items() for x in pair])[F.coalesce("route", F.lit(""))]
 
-    run_to_end(raw.writeStream.foreachBatch(batch_writer(out, counts))
-               .option("checkpointLocation", os.path.join(out, "_checkpoint_counts")))
+    def land(batch: DataFrame, batch_id: int) -> None:
+        def write(frame: DataFrame, name: str, *partitions: str) -> None:
+            frame.write.mode("overwrite").partitionBy(*partitions).parquet(f"{out}/{name}/batch_id={batch_id}")
 
-    def landed(batch: DataFrame, batch_id: int) -> dict:
-        cmds = _commands(new_calls(spark, batch, batch_id, out, "commands", "quarantine"))
-        return {
-            "commands": cmds.where(F.col("readable")).drop("readable"),
-            "quarantine": cmds.where(~F.col("readable")).select(
-                "call_id", "seq", "route", F.lit("malformed_body").alias("reason")),
-        }
+        write(batch.groupBy("route").agg(F.count(F.lit(1)).alias("rows")), "arrivals")
+        fresh = new_calls(spark, batch, batch_id, out, "calls").select(*K.CALL_COLUMNS)
+        write(fresh.withColumn("command_table", F.coalesce(table, F.lit("none"))), "calls", "command_table")
+        landed = spark.read.schema(f"{_ddl()}, command_table string").parquet(f"{out}/calls/batch_id={batch_id}")
+        for route, name in names.items():
+            write(K.command_table(landed.where(F.col("command_table") == name), route), f"commands/{name}")
+        write(K.quarantine(landed), "quarantine")
 
-    distinct = call_stream(spark, folder, files_per_batch=files_per_batch)
-    writer = batch_writer(out, landed, partition_by={"commands": ["route"]})
-    run_to_end(distinct.writeStream.foreachBatch(writer)
-               .option("checkpointLocation", os.path.join(out, "_checkpoint_calls")))
+    log = call_stream(spark, folder, files_per_batch=files_per_batch, glob=glob)
+    run_to_end(log.writeStream.foreachBatch(land).option("checkpointLocation", os.path.join(out, "_checkpoint")))
     return out
 
 
+def _ddl() -> str:
+    return ", ".join(f"{c} {SCHEMAS['api_calls'][c].dataType.simpleString()}" for c in K.CALL_COLUMNS)
+
+
 def landed_summary(spark: SparkSession, out: str) -> DataFrame:
     """Per route: distinct calls landed, copies seen and malformed calls quarantined."""
-    arrivals = spark.read.parquet(os.path.join(out, "arrivals")).groupBy("route").agg(F.sum("rows").alias("rows"))
-    parts = []
-    for name, flag in [("commands", 0), ("quarantine", 1)]:
-        landed = read_batches(spark, out, name)
-        if landed is not None:
-            parts.append(landed.select("route", "call_id", F.lit(flag).alias("bad")))
-    calls = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    per_route = calls.dropDuplicates(["call_id"]).groupBy("route").agg(
-        F.count(F.lit(1)).alias("calls"), F.sum("bad").cast("long").alias("malformed")
-    )
-    return per_route.join(arrivals, "route").select(
-        "route", "calls", (F.col("rows") - F.col("calls")).alias("copies"), "malformed"
-    )
+    none = F.lit(0).cast("long")
+    arrivals = read_batches(spark, out, "arrivals")
+    if arrivals is None:
+        return spark.createDataFrame([], _SUMMARY)
+    counts = arrivals.select("route", none.alias("calls"), "rows", none.alias("malformed"))
+    for route in K.PAYLOAD_FIELDS:
+        commands = read_batches(spark, out, f"commands/{K.command_table_name(route)}")
+        counts = counts.union(commands.groupBy().count().select(F.lit(route), "count", none, none))
+    malformed = (F.col("reason") != K.UNKNOWN_ROUTE).cast("long")
+    counts = counts.union(read_batches(spark, out, "quarantine").select("route", none + 1, none, malformed))
+    return counts.groupBy("route").agg(
+        F.sum("calls").alias("calls"), (F.sum("rows") - F.sum("calls")).alias("copies"),
+        F.sum("malformed").alias("malformed"),
+    ).where("calls > 0")

@@ -13,6 +13,7 @@ from souk.sources.tables import load_tables
 from souk.streaming import calls as ingest
 from souk.streaming import escrow, payments
 from souk.streaming.runtime import read_batches
+from tests.builders import frame
 from tests.oracle import spark_rows
 
 PARTS = 5
@@ -107,3 +108,21 @@ def test_webhook_outcomes_match_a_brute_force_check(spark, sf001):
     got = {r.call_id: r.outcome for r in payments.payment_events(t.api_calls, jobs.WEBHOOK_SECRET).collect()}
     assert got == expect
     assert {"bad_signature", "passed"} <= set(got.values())
+
+
+def test_call_ingest_lands_command_tables_and_quarantine(spark, folders):
+    source, out = folders
+    route = "PATCH /category/admin/approve"
+    # Made up for the test: calls with unreadable bodies and an unknown route.
+    bodies = [(route, '{"name": "Tea"}'), (route, "{broken"), (route, "[1]"), (route, None), ("GET /other", "{}"), (None, "{}")]
+    rows = [{"call_id": f"c{i}", "seq": i, "route": r, "body": b, "actor_id": "u1"} for i, (r, b) in enumerate(bodies)]
+    for part in ([*rows[:3], rows[0]], [*rows[3:], rows[0]]):
+        frame(spark, "api_calls", part).coalesce(1).write.mode("append").parquet(f"{source}/api_calls.parquet")
+        ingest.ingest_call_stream(spark, f"{source}/api_calls.parquet", out=out, glob=None)
+    commands = read_batches(spark, out, "commands/patch_category_admin_approve")
+    assert [(r.call_id, r.seq, r.actor_id, r.name) for r in commands.collect()] == [("c0", 0, "u1", "Tea")]
+    reasons = {(r.call_id, r.reason) for r in read_batches(spark, out, "quarantine").collect()}
+    assert reasons == {("c1", "unparsable_json"), ("c2", "not_an_object"), ("c3", "missing_body"),
+                       ("c4", "unknown_route"), ("c5", "unknown_route")}
+    got = {tuple(r) for r in ingest.landed_summary(spark, out).collect()}
+    assert got == {(route, 4, 2, 3), ("GET /other", 1, 0, 0), (None, 1, 0, 0)}
