@@ -8,8 +8,12 @@ columns into the Parquet scan.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -55,27 +59,50 @@ def table_path(path: str, name: str) -> str:
     return f"{path.rstrip('/')}/{name}.parquet"
 
 
-# Table locations already validated in this process. A snapshot folder is
-# written once, so its schema is checked once per process.
-_VALIDATED: set[tuple[str, str]] = set()
+def _file_per_schema(spark: SparkSession, files: list[str]) -> list[str]:
+    """One file for each different schema among the footers of ``files``, which are read in tasks.
 
+    A file in a store that only Spark can open counts as different from all others.
+    """
 
-def validate_table(spark: SparkSession, location: str, name: str) -> None:
-    """Fail, naming the table, when the file's columns or types differ from the declaration.
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names = batch.column(0).to_pylist()
+            yield pa.record_batch([pa.array([_footer(name) for name in names]), pa.array(names)], ["footer", "file"])
 
-    The footer read is a Spark job; repeated jobs over the same snapshot
-    folder in one process skip it.
-    """
+    listed = spark.createDataFrame([(f,) for f in files], "file string").repartition(min(len(files), 200))
+    footers = listed.mapInArrow(read, "footer string, file string")
+    return [r.file for r in footers.groupBy("footer").agg(F.min("file").alias("file")).collect()]
+
+
+def _footer(file: str) -> str:
+    try:
+        store, path = fs.FileSystem.from_uri(file)
+        with store.open_input_file(path) as source:
+            footer = pq.read_metadata(source)
+    except (OSError, ValueError, NotImplementedError):
+        return file
+    columns = [(c.path, c.physical_type, str(c.logical_type), c.converted_type, c.max_definition_level,
+                c.max_repetition_level) for c in map(footer.schema.column, range(footer.num_columns))]
+    return repr((columns, (footer.metadata or {}).get(b"org.apache.spark.sql.parquet.row.metadata")))
+
+
+def validate_table(spark: SparkSession, location: str, name: str) -> None:
+    """Fail, naming the table, when any file's columns or types differ from the declaration."""
     declared = SCHEMAS[name]
-    stamp = (location, name)
-    if stamp in _VALIDATED:
-        return
-    found = spark.read.parquet(location).schema
-    if _shape(found) != _shape(declared):
-        raise SchemaMismatch(
-            f"table {name}: file schema {found.simpleString()} differs from declared {declared.simpleString()}"
-        )
-    _VALIDATED.add(stamp)
+
+    def check(found: StructType) -> None:
+        if _shape(found) != _shape(declared):
+            raise SchemaMismatch(
+                f"table {name}: file schema {found.simpleString()} differs from declared {declared.simpleString()}"
+            )
+
+    table = spark.read.parquet(location)
+    check(table.schema)
+    files = table.inputFiles()
+    if len(files) > 1:
+        for file in _file_per_schema(spark, files):
+            check(spark.read.option("basePath", location).parquet(unquote(file)).schema)
 
 
 def read_table(spark: SparkSession, path: str, name: str, validate: bool = True) -> DataFrame:

@@ -48,3 +48,22 @@ def test_load_fails_naming_the_table_on_a_schema_difference(spark):
     good = frame(spark, "categories", [{"id": "c1", "name": "Tea", "slug": "tea"}])
     good.write.parquet(f"{folder}/good/categories.parquet")
     assert load_tables(spark, f"{folder}/good", ["categories"]).categories.count() == 1
+
+
+def test_load_checks_every_file_and_a_rewritten_folder(spark, tmp_path, monkeypatch):
+    import pytest
+
+    from souk.sources import tables
+
+    good = frame(spark, "categories", [{"id": "c1", "name": "Tea", "slug": "tea"}]).coalesce(1)
+    path = f"{tmp_path}/a b/categories.parquet"
+    for _ in range(3):
+        good.write.mode("append").parquet(path)
+    assert tables.load_tables(spark, f"{tmp_path}/a b", ["categories"]).categories.count() == 3
+    good.drop("slug").write.mode("append").parquet(path)
+    with pytest.raises(tables.SchemaMismatch, match="categories"):
+        tables.load_tables(spark, f"{tmp_path}/a b", ["categories"])
+    # Files that only Spark can open are checked one by one.
+    monkeypatch.setattr(tables, "_file_per_schema", lambda spark, files: files)
+    with pytest.raises(tables.SchemaMismatch, match="categories"):
+        tables.load_tables(spark, f"{tmp_path}/a b", ["categories"])
