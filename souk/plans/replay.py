@@ -9,7 +9,8 @@ lineage stays short and a lost executor recomputes at most one stage.
 Within a stage the call order is exact; across stages a later writer sees
 every earlier stage's calls, whatever their seq. That differs from a
 strictly interleaved replay only where calls of different stages depend on
-each other, e.g. a review whose purchase was settled later in the log.
+each other, e.g. a cart whose product got another price later in the log.
+Late cancellations and reviews sent before payment are judged by their seq.
 """
 
 from __future__ import annotations
@@ -53,6 +54,19 @@ def without_late_cancellations(t: Tables, log: DataFrame) -> DataFrame:
     return log.join(late, "call_id", "left_anti")
 
 
+def without_early_reviews(t: Tables, log: DataFrame) -> DataFrame:
+    """The log without new reviews sent before their purchase was paid; ``t`` is the state before settlement."""
+    pair = ["user_id", "product_id"]
+    paid = M.match_payments(t, log).where("outcome = 'accepted'").select("checkout_id", F.col("seq").alias("paid_seq"))
+    buyers = t.checkouts.select(F.col("id").alias("checkout_id"), "user_id")
+    first = t.order_lines.select("checkout_id", "product_id").join(paid, "checkout_id").join(
+        buyers, "checkout_id").groupBy(*pair).agg(F.min("paid_seq").alias("paid_seq"))
+    calls = K.distinct_calls(log, K.REVIEW_CREATE).select(
+        "call_id", "seq", F.col("actor_id").alias("user_id"), J.text("v", "$.productId").alias("product_id"))
+    early = calls.join(first, pair).where("seq < paid_seq").join(RV.paid_purchases(t), pair, "left_anti")
+    return log.join(early.select("call_id"), "call_id", "left_anti")
+
+
 def replay_call_log(spark: SparkSession, t: Tables, folder: str,
                     release_last_run: dt.datetime = M.RELEASE_LAST_RUN) -> dict[str, DataFrame]:
     """Apply every writer to the snapshot; returns the final tables (also written under ``folder``)."""
@@ -96,6 +110,7 @@ def replay_call_log(spark: SparkSession, t: Tables, folder: str,
     step("payment_references", {"checkouts": refs["checkouts"]})
     cancelled = M.cancel_checkouts(state, without_late_cancellations(state, log))
     step("cancellations", {"checkouts": cancelled["checkouts"], "order_lines": cancelled["order_lines"]})
+    unsettled = state
     holds_before = M.snapshot_holds(state)
     settled = M.settle_payments(state, log, persist=False)
     step("settlement", {
@@ -107,7 +122,7 @@ def replay_call_log(spark: SparkSession, t: Tables, folder: str,
     released = M.release_earnings(state, state.holds, last_run=release_last_run, as_of=log_end)
     step("escrow", {"seller_wallets": released["seller_wallets"], "released_holds": released["released"]})
 
-    new_reviews = RV.ingest_reviews(state, log)
+    new_reviews = RV.ingest_reviews(state, without_early_reviews(unsettled, log))
     step("reviews_added", {"reviews": new_reviews["reviews"]})
     edits = RV.edit_reviews(state, log)
     step("reviews_edited", {"reviews": edits["reviews"]})

@@ -18,6 +18,7 @@ from souk.operators import products as PW
 from souk.operators import quality as Q
 from souk.operators import reviews as RV
 from souk.operators import settlement as M
+from souk.plans.replay import without_early_reviews
 from souk.sources import calls as K
 from souk.streaming.payments import hmac_sha512_hex, label_webhooks
 from tests.builders import call, frame, rows_of, tables
@@ -139,6 +140,18 @@ def test_settlement_outputs_and_replay_changes_nothing(spark):
     assert again.report.count() == 0
 
 
+def test_replay_takes_no_review_sent_before_the_purchase_was_paid(spark):
+    review = {"productId": "p1", "rating": 5, "review": "Good"}
+    log = frame(spark, "api_calls", [call(1, K.REVIEW_CREATE, review, actor="u1"), _verify(2, 10000),
+                                     call(3, K.REVIEW_CREATE, review, actor="u1")])
+    unsettled = _paid_shop(spark)
+    settled = unsettled.replace(checkouts=M.settle_payments(unsettled, log, persist=False)["checkouts"])
+    taken = RV.ingest_reviews(settled, without_early_reviews(unsettled, log)).report
+    assert rows_of(taken, "seq", "outcome") == [(3, "accepted")]
+    bought = _paid_shop(spark, status="paid")
+    assert without_early_reviews(bought, log).count() == 3
+
+
 def test_release_boundary_is_inclusive_to_the_microsecond(spark):
     t = _paid_shop(spark)
     as_of = dt.datetime(2026, 12, 1, 1, 0, tzinfo=dt.timezone.utc)
