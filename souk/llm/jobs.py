@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from souk.llm import bpe, exact_dedup, packing, pii, quality, simhash, token_files, toxicity, vector_links
+from souk.llm import bpe, exact_dedup, packing, pii, quality, secret_scan, simhash, token_files, toxicity, vector_links
 from souk.llm.scratch import limit_batches, new_folder, written
 
 SEQUENCE_LENGTH = 2048
@@ -30,9 +30,8 @@ def _remainder(doc_id: str, of: int) -> Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % of
 
 
-def personal_data(spark: SparkSession, path: str) -> DataFrame:
-    """Spans of personal data in every document: numbers per kind, all spans, and a digest of the basic kinds."""
-    docs = _table(spark, path, "documents").select("doc_id", pii.pii_spans("text").alias("found"))
+def _span_report(docs: DataFrame, base_kinds: tuple[str, ...]) -> DataFrame:
+    """Per document: spans of each base kind, a digest of these and the list of all spans in ``found``."""
 
     def joined(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
@@ -41,8 +40,20 @@ def personal_data(spark: SparkSession, path: str) -> DataFrame:
         return F.filter("found", lambda s: s["kind"].isin(*kinds))
 
     return docs.select(
-        "doc_id", *[F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in pii.BASE_KINDS],
-        F.sha2(joined(of_kind(*pii.BASE_KINDS)), 256).alias("base_sha256"), joined(F.col("found")).alias("spans"))
+        "doc_id", *[F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds],
+        F.sha2(joined(of_kind(*base_kinds)), 256).alias("base_sha256"), joined(F.col("found")).alias("spans"))
+
+
+def personal_data(spark: SparkSession, path: str) -> DataFrame:
+    """Spans of personal data in every document: numbers per kind, all spans, and a digest of the basic kinds."""
+    docs = _table(spark, path, "documents").select("doc_id", pii.pii_spans("text").alias("found"))
+    return _span_report(docs, pii.BASE_KINDS)
+
+
+def secrets(spark: SparkSession, path: str) -> DataFrame:
+    """Credentials in every document: numbers per kind, all spans, and a digest of the basic kinds."""
+    docs = _table(spark, path, "documents").select("doc_id", secret_scan.secret_spans("text").alias("found"))
+    return _span_report(docs, tuple(rule.kind for rule in secret_scan.BASE_RULES))
 
 
 def exact_copies(spark: SparkSession, path: str) -> DataFrame:
