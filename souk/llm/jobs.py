@@ -11,7 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from souk.llm import bpe, exact_dedup, packing, pii, quality, secret_scan, simhash, token_files, toxicity, vector_links
+from souk.llm import (
+    bpe, exact_dedup, lexical_search, packing, pii, quality, secret_scan, simhash, token_files, toxicity, vector_links,
+)
 from souk.llm.scratch import limit_batches, new_folder, written
 
 SEQUENCE_LENGTH = 2048
@@ -143,3 +145,9 @@ def near_duplicate_groups(spark: SparkSession, path: str) -> DataFrame:
     found = simhash.near_duplicates(_table(spark, path, "documents"))
     return found.select(F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
                         F.col("component").alias("component_id"))
+
+
+def matching_documents(spark: SparkSession, path: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark item's words."""
+    hits = lexical_search.search(_table(spark, path, "documents"), _table(spark, path, "benchmark"), 50)
+    return hits.select(F.col("query_id").alias("item_id"), "rank", "doc_id", "score")
