@@ -80,3 +80,9 @@ def pending_category_requests(spark: SparkSession, path: str) -> DataFrame:
 
 def deactivate_categories(spark: SparkSession, path: str) -> DataFrame:
     return CW.deactivate_categories(load_tables(spark, path, ["api_calls", "users", "categories"])).report
+
+
+def category_cycle(spark: SparkSession, path: str) -> DataFrame:
+    """The categories after all category calls of the log, applied in the order they came."""
+    t = load_tables(spark, path, ["api_calls", "users", "sellers", "categories"])
+    return CW.category_cycle(t).report
