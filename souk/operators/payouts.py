@@ -450,9 +450,12 @@ WHERE NOT has_wallet OR stored_pending IS DISTINCT FROM rebuilt_pending
 """
 
 
-def withdrawal_cycle(t: Tables, api_calls: DataFrame | None = None, persist: bool = True) -> Result:
+def withdrawal_cycle(t: Tables, api_calls: DataFrame | None = None, persist: bool = True,
+                     credits: DataFrame | None = None) -> Result:
     """Run requests, admin decisions and transfer results together in seq order.
 
+    ``credits`` (seller_id, seq, amount) become available just before the call with that seq.
+
     Decisions and transfer results concern stored requests only (a new
     request's id cannot appear in the log), so they are assessed first. Their
     effects become per-seller events (refunds to available, requests closing)
@@ -484,15 +487,21 @@ def withdrawal_cycle(t: Tables, api_calls: DataFrame | None = None, persist: boo
         "seller_id", "seq",
         F.when(F.col("outcome").isin("rejected", "failed"), F.col("amount")).otherwise(zero).alias("d_available"),
         F.when(F.col("outcome").isin("rejected", "failed", "paid"), F.lit(-1)).otherwise(F.lit(0)).alias("d_open"),
-        F.lit(None).cast("string").alias("call_id"),
+        F.when(F.col("outcome").isin("rejected", "failed", "paid"), -F.col("amount")).otherwise(zero).alias("d_reserved"),
+        F.lit(None).cast("string").alias("call_id"), F.lit(1).alias("place"),
     )
     calls = K.distinct_calls(log, K.WITHDRAWAL_REQUEST).select(
         "call_id", "seq", "received_at", "actor_id", _money_amount(F.col("v"), "$.amount").alias("amount")
     ).join(seller_of_user(t), "actor_id", "left")
     timeline = calls.where(F.col("seller_id").isNotNull()).select(
-        "seller_id", "seq", zero.alias("d_available"), F.lit(0).alias("d_open"), "call_id"
-    ).unionByName(events)
-    asof = sum_before(timeline, "seller_id", "seq", {"refunded": F.col("d_available"), "closed": F.col("d_open")})
+        "seller_id", "seq", zero.alias("d_available"), F.lit(0).alias("d_open"), "call_id", F.lit(1).alias("place")
+    ).unionByName(events.drop("d_reserved"))
+    if credits is not None:
+        timeline = timeline.unionByName(credits.select(
+            "seller_id", "seq", F.col("amount").alias("d_available"), F.lit(0).alias("d_open"),
+            F.lit(None).cast("string").alias("call_id"), F.lit(0).alias("place")))
+    asof = sum_before(timeline, "seller_id", "seq", {"refunded": F.col("d_available"), "closed": F.col("d_open")},
+                      ties=["place"])
     asof = asof.where(F.col("call_id").isNotNull()).select("call_id", "refunded", "closed")
     open0 = t.withdrawal_requests.where(F.col("status").isin(*OPEN_STATUSES)).groupBy("seller_id").agg(
         F.count(F.lit(1)).alias("open0"))
@@ -576,7 +585,13 @@ def withdrawal_cycle(t: Tables, api_calls: DataFrame | None = None, persist: boo
     ).unionByName(
         results.select("call_id", "seq", "seller_id", F.lit(None).cast(MONEY).alias("amount"), "outcome")
     )
+    moves = events.select("seller_id", "seq", F.col("d_available").alias("available"), F.col("d_reserved").alias("reserved"))
+    moves = moves.unionByName(assessed.where("outcome = 'accepted'").select(
+        "seller_id", "seq", (-F.col("amount")).alias("available"), F.col("amount").alias("reserved")))
+    done = ("accepted", "approved", "rejected", "paid", "failed")
+    refused = report.where(~F.col("outcome").isin(*done)).select("call_id", "seq", F.col("outcome").alias("reason"))
     return Result("balances", balances=balances, withdrawal_requests=requests_after, seller_payouts=payouts,
+                  moves=moves, refused=refused,
                   calls=report, ledger=withdrawal_debits(requests_after.join(
                       finished.where(F.col("outcome") == "paid").select(F.col("request_id").alias("id")), "id",
                       "left_semi")))

@@ -10,6 +10,7 @@ keyed by checkout, so every checkout is assessed in one pass over the log.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -328,15 +329,18 @@ def order_confirmations(t: Tables, settled: DataFrame) -> DataFrame:
     )
 
 
-def settle_payments(t: Tables, api_calls: DataFrame | None = None, persist: bool = True) -> Result:
+def settle_payments(t: Tables, api_calls: DataFrame | None = None, persist: bool = True,
+                    matched: DataFrame | None = None) -> Result:
     """Settle every checkout with an accepted payment, producing all the tables it changes.
 
+    ``matched`` may hold the labelled payments when they are known already.
+
     The accepted payments feed every output, so they are computed once and
     checkpointed (lineage cut in the cluster's checkpoint folder) before the
     outputs fan out.
     """
     log = api_calls if api_calls is not None else t.api_calls
-    matched = match_payments(t, log)
+    matched = match_payments(t, log) if matched is None else matched
     accepted = matched.where(F.col("outcome") == "accepted").select(
         "checkout_id", F.col("received_at").alias("payment_verified_at")
     )
@@ -417,9 +421,12 @@ FROM accepted a JOIN checkouts c ON c.id = a.checkout_id JOIN users u ON u.id =
 
 # --- carts ----------------------------------------------------------------------------------
 
-def price_carts(t: Tables, api_calls: DataFrame | None = None) -> Result:
+def price_carts(t: Tables, api_calls: DataFrame | None = None,
+                as_of: Callable[[DataFrame], DataFrame] | None = None) -> Result:
     """Price cart requests into pending checkouts and lines; one bad item rejects the whole cart.
 
+    ``as_of`` may bring the items' price, status and stock to their values at the cart's seq.
+
     Items are exploded with their position and joined to products and
     sellers in one shuffle join; the first failing item's reason per cart is
     ``min_by(reason, pos)``, an aggregate that combines partially per task.
@@ -437,19 +444,20 @@ def price_carts(t: Tables, api_calls: DataFrame | None = None) -> Result:
     )
     carts = carts.withColumn("header_reason", header_reason)
     exploded = carts.where(F.col("header_reason").isNull()).select(
-        "call_id", F.posexplode("items").alias("pos", "item")
+        "call_id", "seq", F.posexplode("items").alias("pos", "item")
     ).select(
-        "call_id", "pos",
+        "call_id", "seq", "pos",
         F.when(J.given("item", "$.product_id"), J.text("item", "$.product_id")).alias("product_id"),
         J.digits_or_whole_number("item", "$.quantity").alias("qty"),
     )
     products = t.products.select(
         F.col("id").alias("product_id"), "price", "status", "stock_quantity", "seller_id",
-        F.lit(True).alias("known"),
     ).join(
-        t.sellers.select(F.col("id").alias("seller_id"), "commission_rate"), "seller_id", "left"
+        t.sellers.select(F.col("id").alias("seller_id"), "commission_rate", F.lit(True).alias("known")), "seller_id"
     )
     priced = exploded.join(products, "product_id", "left")
+    if as_of is not None:
+        priced = as_of(priced)
     qty_ok = F.coalesce(F.col("qty") > 0, F.lit(False))
     reason = (
         F.when(F.col("product_id").isNull() | ~qty_ok, "invalid_item")
@@ -737,7 +745,7 @@ def _price_carts_sql() -> str:
   SELECT q.*, p.id IS NOT NULL AS known, p.status, p.stock_quantity, p.price,
          coalesce(s.commission_rate, 15.00) AS rate,
          CASE WHEN q.product_id IS NULL OR coalesce(q.qty <= 0, true) THEN 'invalid_item'
-              WHEN p.id IS NULL THEN 'product_not_found'
+              WHEN p.id IS NULL OR s.id IS NULL THEN 'product_not_found'
               WHEN coalesce(p.status <> 'approved', true) THEN 'product_unavailable'
               WHEN coalesce(p.stock_quantity, 0) < q.qty THEN 'insufficient_stock' END AS reason
   FROM priced q LEFT JOIN products p ON p.id = q.product_id LEFT JOIN sellers s ON s.id = p.seller_id

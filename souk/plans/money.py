@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from souk.operators import bookkeeping
+from souk.operators import bookkeeping, money_flow
 from souk.operators import payouts as P
 from souk.operators import settlement as M
 from souk.sources.tables import load_tables, table_path
@@ -110,3 +110,10 @@ def reconcile_wallets(spark: SparkSession, path: str) -> DataFrame:
 def withdrawal_cycle(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path, ["api_calls", "sellers", "seller_wallets", "withdrawal_requests", "users"])
     return P.withdrawal_cycle(t).report
+
+
+def daily_balances(spark: SparkSession, path: str) -> DataFrame:
+    """Closing balances of every wallet on every day of the log."""
+    t = load_tables(spark, path, ["api_calls", "users", "sellers", "seller_wallets", "withdrawal_requests", "checkouts",
+                                  "order_lines"])
+    return money_flow.daily_balances(t).report

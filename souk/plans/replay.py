@@ -1,16 +1,14 @@
-"""Replay the whole call log against the snapshot, every writer in turn, to the state at the log's end.
-
-Writers run in dependency order (accounts, categories, products, posts,
-checkouts and settlement, escrow, reviews, withdrawals), each assessed
-against the state left by the ones before it. After each stage the changed
-tables are written to the run folder on shared storage and read back, so
-lineage stays short and a lost executor recomputes at most one stage.
-
-Within a stage the call order is exact; across stages a later writer sees
-every earlier stage's calls, whatever their seq. That differs from a
-strictly interleaved replay only where calls of different stages depend on
-each other, e.g. a cart whose product got another price later in the log.
-Late cancellations and reviews sent before payment are judged by their seq.
+"""Replay the whole call log against the snapshot, to the state at the log's end.
+
+Calls take effect in the order they came. Writers still run as whole-table
+jobs, one group after the other, and see each other's effects by seq: a cart
+takes the price, approval and stock that its products had at that moment, a
+payment finds its checkout unless it was cancelled before, and a withdrawal can
+spend what escrow had released by then. Product uploads, posts and reviews name
+rows that the log can't have changed before them, so they run as a group each.
+After each group the changed tables are written to the run folder on shared
+storage and read back, so lineage stays short and a lost executor recomputes at
+most one group.
 """
 
 from __future__ import annotations
@@ -22,14 +20,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souk.functions import json as J
+from souk.functions.keys import derived_id
 from souk.operators import accounts as A
 from souk.operators import blogs as BW
 from souk.operators import categories as CW
-from souk.operators import payouts as P
 from souk.operators import products as PW
 from souk.operators import reviews as RV
 from souk.operators import settlement as M
 from souk.operators.content import no_links
+from souk.operators.money_flow import run_money_flow, wallets_after
+from souk.operators.product_history import as_of_call, product_changes, products_after
+from souk.operators.result import Result
+from souk.session import ensure_checkpoint_dir
 from souk.sources import calls as K
 from souk.sources.schemas import ALL_TABLES
 from souk.sources.tables import Tables, load_tables
@@ -45,19 +47,43 @@ def _materialize(spark: SparkSession, folder: str, stage: str, frames: dict[str,
     return out
 
 
-def without_late_cancellations(t: Tables, log: DataFrame) -> DataFrame:
-    """The log without cancellations that came after the checkout's accepted payment."""
-    paid = M.match_payments(t, log).where("outcome = 'accepted'").select("checkout_id", F.col("seq").alias("paid_seq"))
-    calls = K.distinct_calls(log, K.CHECKOUT_CANCEL).select(
-        "call_id", "seq", J.text("v", "$.checkoutId").alias("checkout_id"))
-    late = calls.join(paid, "checkout_id").where("seq > paid_seq").select("call_id")
-    return log.join(late, "call_id", "left_anti")
-
-
-def without_early_reviews(t: Tables, log: DataFrame) -> DataFrame:
+def trade_in_order(t: Tables, log: DataFrame, changes: DataFrame) -> Result:
+    """Carts, payments and cancellations in seq order, each against the products and checkouts of its moment.
+
+    Per checkout, whichever comes first of a valid cancellation and a payment
+    that passes every check decides. Sales lower the stock that later carts
+    find, and a cart's checkout may be paid later in the log, so carts and
+    payments are settled in turns until no further payment is accepted. Each
+    turn reaches at least one call further along such a chain; usually the
+    first turn only confirms what the stored checkouts gave.
+    """
+    ensure_checkpoint_dir(log.sparkSession)
+    orders, carts, accepted = t, None, None
+    while True:
+        matched = M.match_payments(orders, log).where("outcome = 'accepted'")
+        cancelled = M.cancel_checkouts(orders, log).report.where("outcome = 'cancelled'").select(
+            "checkout_id", F.col("seq").alias("cancel_seq"))
+        both = matched.join(cancelled, "checkout_id", "full_outer").checkpoint()
+        first = F.coalesce(F.col("seq") < F.col("cancel_seq"), F.col("seq").isNotNull())
+        before, accepted = accepted, both.where(first).drop("cancel_seq")
+        if before is not None and accepted.select("call_id").exceptAll(before.select("call_id")).isEmpty() \
+                and before.select("call_id").exceptAll(accepted.select("call_id")).isEmpty():
+            break
+        sold = t.order_lines if carts is None else orders.order_lines
+        sold = sold.join(accepted.select("checkout_id", "seq"), "checkout_id").select("product_id", "seq", "quantity")
+        carts = M.price_carts(t, log, as_of=lambda items, sold=sold: as_of_call(items, changes, sold))
+        new = {name: carts[name].checkpoint() for name in ("checkouts", "order_lines")}
+        orders = t.replace(**{name: t[name].unionByName(rows) for name, rows in new.items()})
+    gone = both.where(~first).select("checkout_id")
+    return Result("accepted", accepted=accepted, sold=sold,
+                  checkouts=orders.checkouts.join(gone.withColumnRenamed("checkout_id", "id"), "id", "left_anti"),
+                  order_lines=orders.order_lines.join(gone, "checkout_id", "left_anti").select(t.order_lines.columns))
+
+
+def without_early_reviews(t: Tables, log: DataFrame, accepted: DataFrame) -> DataFrame:
     """The log without new reviews sent before their purchase was paid; ``t`` is the state before settlement."""
     pair = ["user_id", "product_id"]
-    paid = M.match_payments(t, log).where("outcome = 'accepted'").select("checkout_id", F.col("seq").alias("paid_seq"))
+    paid = accepted.select("checkout_id", F.col("seq").alias("paid_seq"))
     buyers = t.checkouts.select(F.col("id").alias("checkout_id"), "user_id")
     first = t.order_lines.select("checkout_id", "product_id").join(paid, "checkout_id").join(
         buyers, "checkout_id").groupBy(*pair).agg(F.min("paid_seq").alias("paid_seq"))
@@ -80,19 +106,15 @@ def replay_call_log(spark: SparkSession, t: Tables, folder: str,
     users = A.import_users(state, log)
     step("accounts", {k: users[k] for k in ["users", "sellers", "seller_wallets"]})
 
-    created = CW.create_categories(state, log)
-    step("categories_created", {"categories": created["categories"]})
-    approved = CW.approve_category_requests(state, log)
-    step("categories_approved", {"categories": approved["categories"]})
-    off = CW.deactivate_categories(state, log)
-    step("categories_deactivated", {"categories": off["categories"]})
+    cycle = CW.category_cycle(state, log)
+    step("categories", {"categories": cycle["categories"], "category_requests": cycle["category_requests"]})
 
     uploads = PW.ingest_products(state, log)
     step("products_uploaded", {"products": uploads["products"], "product_categories": uploads["product_categories"]})
-    moderated = PW.moderate_products(state, log)
-    step("products_moderated", {"products": moderated["products"]})
-    patched = PW.patch_products(state, log)
-    step("products_patched", {"products": patched["products"], "product_categories": patched["product_categories"]})
+    created = uploads.report.where("outcome = 'accepted'").select(
+        derived_id("product", "call_id").alias("product_id"), F.col("seq").alias("created_seq"))
+    changes = product_changes(state, log, created)
+    step("product_links", {"product_categories": PW.category_link_edits(state, log)})
 
     published = BW.publish_blogs(state, log)
     links = published["blog_categories"].unionByName(no_links(spark))
@@ -103,43 +125,32 @@ def replay_call_log(spark: SparkSession, t: Tables, folder: str,
     step("posts_deleted", {"blog_posts": deleted["blog_posts"], "blog_categories": deleted["blog_categories"],
                            "orphaned_images": deleted["orphaned_images"]})
 
-    carts = M.price_carts(state, log)
-    step("carts", {"checkouts": state.checkouts.unionByName(carts["checkouts"]),
-                   "order_lines": state.order_lines.unionByName(carts["order_lines"])})
+    trade = trade_in_order(state, log, changes)
+    step("orders", {"checkouts": trade["checkouts"], "order_lines": trade["order_lines"],
+                    "products": products_after(state.products, changes, trade["sold"])})
     refs = M.attach_payment_references(state, log)
     step("payment_references", {"checkouts": refs["checkouts"]})
-    cancelled = M.cancel_checkouts(state, without_late_cancellations(state, log))
-    step("cancellations", {"checkouts": cancelled["checkouts"], "order_lines": cancelled["order_lines"]})
     unsettled = state
-    holds_before = M.snapshot_holds(state)
-    settled = M.settle_payments(state, log, persist=False)
-    step("settlement", {
-        "checkouts": settled["checkouts"], "products": settled["products"], "seller_wallets": settled["seller_wallets"],
-        "holds": holds_before.unionByName(settled["holds"]), "ledger": M.ledger_entries(t).unionByName(settled["ledger"]),
-        "outbox": settled["outbox"],
+    holds = M.snapshot_holds(state)
+    flow = run_money_flow(state, log, trade["accepted"], holds.where(F.col("available_at") > F.lit(release_last_run)))
+    settled = M.settle_payments(state, log, persist=False, matched=trade["accepted"])
+    withdrawals = flow["cycle"]
+    step("money", {
+        "checkouts": settled["checkouts"], "seller_wallets": wallets_after(state.seller_wallets, flow["moves"]),
+        "holds": holds.unionByName(settled["holds"]), "outbox": settled["outbox"],
+        "released_holds": flow["holds"].where("released_at is not null").select(
+            "order_id", F.lit(True).alias("released"), "released_at"),
+        "ledger": M.ledger_entries(t).unionByName(settled["ledger"]).unionByName(withdrawals["ledger"]),
+        "withdrawal_requests": withdrawals["withdrawal_requests"], "seller_payouts": withdrawals["seller_payouts"],
     })
-    log_end = log.agg(F.max("received_at")).first()[0].astimezone(dt.timezone.utc)
-    released = M.release_earnings(state, state.holds, last_run=release_last_run, as_of=log_end)
-    step("escrow", {"seller_wallets": released["seller_wallets"], "released_holds": released["released"]})
 
-    new_reviews = RV.ingest_reviews(state, without_early_reviews(unsettled, log))
+    new_reviews = RV.ingest_reviews(state, without_early_reviews(unsettled, log, trade["accepted"]))
     step("reviews_added", {"reviews": new_reviews["reviews"]})
     edits = RV.edit_reviews(state, log)
     step("reviews_edited", {"reviews": edits["reviews"]})
     removed = RV.delete_reviews(state, log)
     step("reviews_deleted", {"reviews": removed["reviews"]})
 
-    cycle = P.withdrawal_cycle(state, log)
-    wallets = (
-        state.seller_wallets.join(cycle.report.select("seller_id", F.col("available_balance").alias("a1"),
-                                                      F.col("reserved_balance").alias("r1")), "seller_id", "left")
-        .withColumn("available_balance", F.coalesce(F.col("a1").cast("decimal(12,2)"), F.col("available_balance")))
-        .withColumn("reserved_balance", F.coalesce(F.col("r1").cast("decimal(12,2)"), F.col("reserved_balance")))
-        .select(*t.seller_wallets.columns)
-    )
-    step("withdrawals", {"withdrawal_requests": cycle["withdrawal_requests"], "seller_payouts": cycle["seller_payouts"],
-                         "seller_wallets": wallets,
-                         "ledger": state.ledger.unionByName(cycle["ledger"])})
     return {name: state[name] for name in state.names() if name != "api_calls"}
 
 
