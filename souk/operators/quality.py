@@ -36,12 +36,12 @@ ENUMS = {
 
 
 def row_key(table: str, df: DataFrame):
-    if table == "product_categories":
-        return F.concat_ws("|", F.col("product_id"), F.col("category_id"))
+    if table in ("product_categories", "blog_categories"):
+        return F.concat_ws("|", *[F.col(c) for c in df.columns[:2]])
     return F.col(df.columns[0])
 
 
-def _row_rules(table: str, df: DataFrame) -> list:
+def row_rules(table: str, df: DataFrame) -> list:
     rules = []
     for col in REQUIRED.get(table, []):
         rules.append(F.when(F.col(col).isNull(), F.lit(f"{col}:not_null")))
@@ -62,7 +62,7 @@ def check_rows(t: Tables) -> DataFrame:
     parts = []
     for table in SNAPSHOT_TABLES:
         df = t[table]
-        broken = F.array_compact(F.array(*_row_rules(table, df)))
+        broken = F.array_compact(F.array(*row_rules(table, df)))
         parts.append(
             df.select(F.lit(table).alias("table"), row_key(table, df).alias("row_key"),
                       F.explode(broken).alias("rule"))

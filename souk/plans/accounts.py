@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from souk.operators import accounts as A
+from souk.operators import cleaning
 from souk.operators import quality as Q
 from souk.operators.assets import ingest_images as ingest
 from souk.sources.schemas import SNAPSHOT_TABLES
+from souk.sources.sinks import write_tables
 from souk.sources.tables import load_tables
+from souk.streaming.runtime import run_folder
 
 
 def import_users(spark: SparkSession, path: str) -> DataFrame:
@@ -35,6 +38,13 @@ def check_foreign_keys(spark: SparkSession, path: str) -> DataFrame:
     return Q.check_foreign_keys(load_tables(spark, path, SNAPSHOT_TABLES))
 
 
+def clean_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """Write the clean tables and the quarantined rows to a run folder; list what was quarantined."""
+    cleaned = cleaning.clean_snapshot(load_tables(spark, path, cleaning.TABLES))
+    write_tables({name: cleaned[name] for name in cleaned if name != cleaned.main}, run_folder(spark, "clean"))
+    return cleaned.report
+
+
 def assign_payout_accounts(spark: SparkSession, path: str) -> DataFrame:
     """Bank verification calls with the gateway's answers, and the bank details they give each store."""
     t = load_tables(spark, path, ["api_calls", "sellers", "users", "account_resolutions"])

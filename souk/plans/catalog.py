@@ -99,6 +99,12 @@ def delete_reviews(spark: SparkSession, path: str) -> DataFrame:
     return RV.delete_reviews(load_tables(spark, path, ["api_calls", "reviews"])).report
 
 
+def rating_changes(spark: SparkSession, path: str) -> DataFrame:
+    """Every change of a review in the log, with its rating before and after."""
+    t = load_tables(spark, path, ["api_calls", "reviews", "checkouts", "order_lines"])
+    return RV.review_changes(t).drop("received_at")
+
+
 def rating_changes_batch(spark: SparkSession, path: str) -> DataFrame:
     """Ratings of products touched by the log's review changes, computed as one batch."""
     t = load_tables(spark, path, ["api_calls", "reviews", "checkouts", "order_lines"])

@@ -27,7 +27,7 @@ def payment_event_stream(spark: SparkSession, path: str) -> DataFrame:
 def settlement_stream(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path, _SETTLE)
     out = payments.settlement_stream(spark, t, path)
-    return read_batches(spark, out, "settled").drop("batch_id")
+    return payments.settled_checkouts(spark, out)
 
 
 def escrow_release_stream(spark: SparkSession, path: str) -> DataFrame:

@@ -88,34 +88,50 @@ def payment_event_stream(spark: SparkSession, folder: str, secret: str, transact
 
 
 def settlement_stream(spark: SparkSession, t: Tables, folder: str, out: str | None = None,
-                      files_per_batch: int | None = None) -> str:
-    """Settle checkouts continuously from gateway records; each checkout once, however late.
+                      files_per_batch: int | None = None, glob: str | None = "api_calls*.parquet") -> str:
+    """Settle checkouts continuously from gateway records; the result equals the batch form in any order of arrival.
+
+    The first valid payment of a checkout, by seq, settles it. Whether a payment
+    is valid doesn't depend on other payments, so a micro-batch only needs its own
+    best payment per checkout and the one that earlier batches settled it with.
+    A checkout is settled once; should an earlier payment arrive later, a
+    correction with its time is written beside the first result, and
+    :func:`settled_checkouts` reads the valid one. Stock, wallet increments and
+    buyer messages go out with the first settlement only, while escrow holds and
+    ledger entries carry the payment's seq and are corrected too.
 
-    Each micro-batch is assessed by the batch settlement against the snapshot
-    plus every checkout settled by earlier batches (read back from this
-    run's own output), with initializations taken from the landed log.
     Outputs go to ``out/<name>/batch_id=<id>``, overwritten if the batch is
     retried, so a restart from the checkpoint neither loses nor repeats one.
     """
     out = out or run_folder(spark, "settlement")
-    records = call_stream(spark, folder, K.GATEWAY_VERIFY, files_per_batch=files_per_batch)
+    records = call_stream(spark, folder, K.GATEWAY_VERIFY, files_per_batch=files_per_batch, glob=glob)
     inits = t.api_calls.where(F.col("route") == K.GATEWAY_INIT)
 
     def frames(batch: DataFrame, batch_id: int) -> dict:
+        matched = M.match_payments(t, batch.unionByName(inits)).checkpoint()
+        valid = matched.where("outcome = 'accepted'")
         earlier = read_batches(spark, out, "settled", before=batch_id)
-        checkouts = t.checkouts
-        if earlier is not None:
-            done = earlier.select(F.col("checkout_id").alias("id"), F.lit(True).alias("done"))
-            checkouts = (
-                checkouts.join(done, "id", "left")
-                .withColumn("payment_status", F.when(F.col("done"), F.lit("paid")).otherwise(F.col("payment_status")))
-                .select(*t.checkouts.columns)
-            )
-        result = M.settle_payments(t.replace(checkouts=checkouts), batch.unionByName(inits))
+        if earlier is None:
+            earlier = spark.createDataFrame([], "checkout_id string, call_id string, seq long")
+        known = earlier.join(valid.select("checkout_id"), "checkout_id", "left_semi").groupBy("checkout_id").agg(
+            F.min_by(F.struct("seq", "call_id"), "seq").alias("known"))
+        valid = valid.join(known, "checkout_id", "left").checkpoint()
+        is_first = F.coalesce(F.col("seq") < F.col("known.seq"), F.lit(True))
+        fresh, better = valid.where("known is null").drop("known"), valid.where(is_first).drop("known")
+        first, every = M.settle_payments(t, matched=fresh), M.settle_payments(t, matched=better)
+        paid_by = better.select("checkout_id", "call_id", "seq")
+        lines = t.order_lines.select(F.col("id").alias("order_id"), "checkout_id").join(paid_by, "checkout_id").select(
+            "order_id", "seq")
+        # A payment that lost its checkout to another one counts as a second payment for it.
+        displaced = valid.where("known is not null and call_id != known.call_id").select(
+            F.when(is_first, F.col("known.call_id")).otherwise(F.col("call_id")).alias("call_id"), "checkout_id",
+            F.lit("already_processed").alias("reason"))
+        rejects = matched.where("outcome != 'accepted'").select("call_id", "checkout_id", F.col("outcome").alias("reason"))
         return {
-            "settled": result["settled"], "stock": result["stock"].select("product_id", "sold"),
-            "wallet_deltas": result["wallet_deltas"], "holds": result["holds"], "ledger": result["ledger"],
-            "outbox": result["outbox"], "rejects": result["rejects"],
+            "settled": every["settled"].join(paid_by, "checkout_id"), "stock": first["stock"].select("product_id", "sold"),
+            "wallet_deltas": first["wallet_deltas"], "holds": every["holds"].join(lines, "order_id"),
+            "ledger": every["ledger"].join(lines, "order_id"), "outbox": first["outbox"],
+            "rejects": rejects.unionByName(displaced),
         }
 
     writer = records.writeStream.foreachBatch(batch_writer(out, frames)).option(
@@ -123,3 +139,15 @@ def settlement_stream(spark: SparkSession, t: Tables, folder: str, out: str | No
     )
     run_to_end(writer)
     return out
+
+
+def corrected(spark: SparkSession, out: str, name: str, *keys: str) -> DataFrame:
+    """The rows of ``settled``, ``holds`` or ``ledger`` that no later correction replaced."""
+    rows = read_batches(spark, out, name).drop("batch_id")
+    latest = rows.groupBy(*keys).agg(F.min_by(F.struct(*rows.columns), "seq").alias("row"))
+    return latest.select("row.*").drop("seq", "call_id")
+
+
+def settled_checkouts(spark: SparkSession, out: str) -> DataFrame:
+    """Every settled checkout with the payment that counts."""
+    return corrected(spark, out, "settled", "checkout_id")

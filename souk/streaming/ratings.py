@@ -18,7 +18,7 @@ from souk.operators.reviews import rating_deltas
 from souk.streaming.runtime import batch_writer, file_stream, run_folder, run_to_end
 
 CHANGE_SCHEMA = (
-    "seq long, received_at timestamp, op string, review_id string, product_id string, "
+    "call_id string, seq long, received_at timestamp, op string, review_id string, product_id string, "
     "old_rating int, new_rating int"
 )
 

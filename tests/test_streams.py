@@ -13,7 +13,7 @@ from souk.sources.tables import load_tables
 from souk.streaming import calls as ingest
 from souk.streaming import escrow, payments
 from souk.streaming.runtime import read_batches
-from tests.builders import frame
+from tests.builders import call, frame, tables
 from tests.oracle import spark_rows
 
 PARTS = 5
@@ -52,15 +52,40 @@ def test_webhook_stream_loses_and_repeats_nothing(spark, sf0001, folders):
     assert got == spark_rows(payments.payment_events(t.api_calls, jobs.WEBHOOK_SECRET))
 
 
-def test_settlement_stream_settles_each_checkout_once(spark, sf0001, folders):
+def test_settlement_stream_equals_the_batch_form(spark, sf001, folders):
     source, out = folders
-    t = load_tables(spark, sf0001, jobs._SETTLE)
+    t = load_tables(spark, sf001, jobs._SETTLE)
     for parts in (range(2), range(2, PARTS)):
-        _land(sf0001, source, parts)
+        _land(sf001, source, parts)
         payments.settlement_stream(spark, t, source, out=out, files_per_batch=1)
-    settled = [r.checkout_id for r in read_batches(spark, out, "settled").collect()]
-    assert len(settled) == len(set(settled))
-    assert set(settled) == {r.checkout_id for r in M.settle_payments(t, persist=False).report.collect()}
+    want = M.settle_payments(t)
+    assert spark_rows(payments.settled_checkouts(spark, out)) == spark_rows(want.report)
+    assert spark_rows(payments.corrected(spark, out, "holds", "order_id")) == spark_rows(want["holds"])
+    ledger = payments.corrected(spark, out, "ledger", "order_id", "source_type")
+    assert spark_rows(ledger.select(want["ledger"].columns)) == spark_rows(want["ledger"])
+    sold = read_batches(spark, out, "stock").groupBy("product_id").agg({"sold": "sum"})
+    assert spark_rows(sold) == spark_rows(want["stock"].select("product_id", "sold"))
+    assert spark_rows(read_batches(spark, out, "outbox").drop("batch_id")) == spark_rows(want["outbox"])
+
+
+def test_an_earlier_payment_that_arrives_later_corrects_the_settlement(spark, folders):
+    source, out = folders
+    t = tables(spark, users=[{"id": "u1", "email": "u1@shop.example"}],
+               products=[{"id": "p1", "stock_quantity": 5}], seller_wallets=[{"seller_id": "s1"}],
+               checkouts=[{"id": "o1", "user_id": "u1", "total_amount": "10.00", "gateway_reference": "r"}],
+               order_lines=[{"id": "l1", "checkout_id": "o1", "product_id": "p1", "seller_id": "s1", "quantity": 1,
+                             "subtotal": "10.00", "commission_amount": "1.00", "seller_earning": "9.00"}])
+    body = {"status": "success", "currency": "NGN", "reference": "r", "amount": 1000, "metadata": {"checkoutId": "o1"}}
+    for seq in (20, 10, 30):
+        frame(spark, "api_calls", [call(seq, "GATEWAY transaction.verify", body)]).coalesce(1).write.mode("append").parquet(
+            f"{source}/api_calls.parquet")
+        payments.settlement_stream(spark, t, f"{source}/api_calls.parquet", out=out, glob=None)
+    assert [r.payment_verified_at for r in payments.settled_checkouts(spark, out).collect()] == [
+        r.received_at for r in frame(spark, "api_calls", [call(10, "", None)]).collect()]
+    assert [r.sold for r in read_batches(spark, out, "stock").collect()] == [1]
+    assert read_batches(spark, out, "outbox").count() == 1
+    assert {(r.call_id, r.reason) for r in read_batches(spark, out, "rejects").collect()} == {
+        ("call-20", "already_processed"), ("call-30", "already_processed")}
 
 
 def test_call_ingest_stream_equals_batch_summary(spark, sf0001, folders):
