@@ -12,12 +12,19 @@ import gc
 import json
 import os
 from collections.abc import Iterable, Iterator
+from typing import TYPE_CHECKING
+from unicodedata import is_normalized
 
 import numpy as np
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 # Words kept per process in each of two generations: the older one goes when the newer is full.
-WORDS_KEPT = 300_000
+WORDS_KEPT = 200_000
 GROUP_CHARS = 1_000_000
+# The library takes some hundred bytes a token while it encodes.
+LEARNED_AT_ONCE = 20_000
 GROUP_TEXTS = 1000
 # The way of splitting for which words can be encoded one by one.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -30,25 +37,40 @@ def read_spec(path: str) -> str:
         return f.read()
 
 
+def _keeps_letters(word: str) -> bool:
+    """Whether the library's normalizing leaves a lower-case word as it is; some letters come apart into marks."""
+    return word.isascii() or ("\u0130" not in word and is_normalized("NFC", word))
+
+
 class TextEncoder:
     """Turns texts into their ids, packed as little-endian unsigned 32-bit integers."""
 
     def __init__(self, spec: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_str(spec)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        parts = json.loads(spec)
+        self._tokenizer = self._load(parts)
         self._words: dict[str, bytes] = {"": b""}
         self._older: dict[str, bytes] = {}
-        self.by_word = self._splits_words(json.loads(spec))
+        self.by_word = self._splits_words(parts)
         vocab = self._tokenizer.get_vocab()
         self.largest_id = max(vocab.values())
         if self.by_word:
             self._ends = np.zeros(self.largest_id + 1, dtype=bool)
             self._ends[[i for token, i in vocab.items() if token.endswith("</w>")]] = True
             self._mark = self._ids("\0")[0]
+            # Lower-case words of letters need no normalizing and no splitting but at spaces.
+            steps = [{"type": "WhitespaceSplit"}, parts["pre_tokenizer"]["pretokenizers"][1]]
+            plain = {"normalizer": None, "pre_tokenizer": {"type": "Sequence", "pretokenizers": steps}}
+            self._letters = self._load(parts | plain)
+
+    @staticmethod
+    def _load(parts: dict) -> Tokenizer:
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_str(json.dumps(parts))
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
 
     @staticmethod
     def _splits_words(spec: dict) -> bool:
@@ -57,10 +79,12 @@ class TextEncoder:
         lowers = any(n["type"] == "Lowercase" for n in (spec.get("normalizer") or {}).get("normalizers", []))
         plain = not any(t["lstrip"] or t["rstrip"] or t["single_word"] or t["content"].isalpha()
                         or t["content"].split() != [t["content"]] for t in spec.get("added_tokens", []))
-        return steps[0] == split and lowers and plain and spec["model"].get("end_of_word_suffix") == "</w>"
+        return (steps[0] == split and [s["type"] for s in steps[1:]] == ["ByteLevel"] and lowers and plain
+                and spec["model"].get("end_of_word_suffix") == "</w>")
 
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
+    def _ids(self, text: str, tokenizer: Tokenizer | None = None) -> np.ndarray:
+        found = (tokenizer or self._tokenizer).encode_batch_fast([text], add_special_tokens=False)[0]
+        return np.array(found.ids, dtype="<u4")
 
     def _cut(self, words: list[str], ids: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> None:
         packed = ids.tobytes()
@@ -68,8 +92,8 @@ class TextEncoder:
             (w, packed[a:b]) for w, a, b in zip(words, (4 * starts).tolist(), (4 * stops).tolist()))
 
     def _learn_letters(self, words: list[str]) -> None:
-        """Words of letters only: each ends with its only word-end token."""
-        ids = self._ids(" ".join(words))
+        """Lower-case words of letters only: each ends with its only word-end token."""
+        ids = self._ids(" ".join(words), self._letters)
         stops = np.flatnonzero(self._ends[ids]) + 1
         if len(stops) == len(words):
             self._cut(words, ids, np.append(0, stops[:-1]), stops)
@@ -85,39 +109,46 @@ class TextEncoder:
         self._words.update((w, self._ids(w).tobytes()) for w in words if "\0" in w)
 
     def _learn(self, new: set[str]) -> None:
-        known = self._words
-        worded = [w for w in new if (w[:-1] if w[-1] in ",." else w).isalpha()]
-        bare = [w[:-1] if w[-1] in ",." else w for w in worded]
-        stems = [w.lower() if w.isascii() else w for w in bare]
-        unseen = set(stems) - known.keys()
-        if unseen:
-            self._learn_letters(list(unseen))
-        other = new.difference(worded)
-        if other or "," not in known:
-            self._learn_any([",", ".", *other])
-        for word, stem, plain in zip(worded, stems, bare):
-            known[word] = known[stem] if word is plain else known[stem] + known[word[-1]]
-
-    def _add(self, new: set[str]) -> None:
+        """Add words to the known ones; a closing comma or full stop is a token of its own."""
+        known, ended, other = self._words, [], []
+        letters = set()
+        for word in new:
+            if word.isalpha():
+                letters.add(word)
+            elif word[-1] in ",." and word[:-1].isalpha() and _keeps_letters(word):
+                letters.add(word[:-1])
+                ended.append(word)
+            else:
+                other.append(word)
+        letters = letters.difference(known)
+        odd = {w for w in letters if not (w.islower() and _keeps_letters(w))}
+        plain = list(letters - odd)
+        for start in range(0, len(plain), LEARNED_AT_ONCE):
+            self._learn_letters(plain[start:start + LEARNED_AT_ONCE])
+        if odd or other or "," not in known:
+            self._learn_any([",", ".", *odd, *other])
+        known.update([(word, known[word[:-1]] + known[word[-1]]) for word in ended])
+
+    def _add(self, words: set[str]) -> None:
+        """Make all of ``words`` known."""
+        new = words.difference(self._words)
         if len(self._words) + len(new) > WORDS_KEPT:
             self._older, self._words = self._words, {"": b""}
-        seen = new & self._older.keys()
-        self._words.update((w, self._older[w]) for w in seen)
-        if len(seen) < len(new):
-            self._learn(new - seen)
+            new = words.difference(self._words)
+        unseen = new.difference(self._older)
+        self._words.update([(w, self._older[w]) for w in new - unseen])
+        if unseen:
+            self._learn(unseen)
 
     def _encode_group(self, texts: list[str]) -> list[bytes]:
         if not self.by_word:
             return [self._ids(text).tobytes() if text else b"" for text in texts]
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        found = [list(map(self._words.get, words)) for words in split]
-        new = {w for words, ids in zip(split, found) if None in ids for w, known in zip(words, ids) if known is None}
-        if new:
-            self._add(new)
-            for words, ids in zip(split, found):
-                if None in ids:
-                    ids[:] = [self._words[w] if known is None else known for w, known in zip(words, ids)]
-        return [b"".join(ids) for ids in found]
+        # Python lower-cases these two capitals unlike the library, which then sees them as they are.
+        split = [(text if "\u03a3" in text or "\u0130" in text else text.lower()).replace("\n", " ").split(" ")
+                 for text in texts]
+        self._add(set().union(*split))
+        ids_of = self._words.__getitem__
+        return [b"".join(map(ids_of, words)) for words in split]
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """Packed ids of each text in order; NULL counts as empty. Texts are taken in groups to save library calls."""

@@ -191,3 +191,17 @@ def test_toxicity_knows_unseen_misspellings(spark):
     scores = [r.s for r in table.select("i", toxicity.score("text", model).alias("s")).orderBy("i").collect()]
     assert np.mean((np.array(scores[:40]) >= 0.5) == labels[200:]) > 0.9
     assert scores[40] == scores[41]
+
+
+def test_word_encoding_equals_the_library_on_letters_that_change(tokenizer_file):
+    path = tokenizer_file("word_bpe_49k.json")
+    encoder, tokenizer = TextEncoder(read_spec(path)), Tokenizer.from_file(path)
+    parts = ["é", "é", "É", "İ", "Σ", "Σας", "K", "ſ", "ß", "ẞ", "ﬁ", "Ǆ", "ª", "中", "क़", "a", "B", ".", ",", "'s",
+             "1", "½", "\n", " ", "\xa0", "가", "<|endoftext|>", "Å", "ŉ", "𐐀"]
+
+    @settings(max_examples=2000, deadline=None)
+    @given(st.lists(st.sampled_from(parts), max_size=12).map("".join))
+    def check(text):
+        assert np.frombuffer(next(encoder.encode([text])), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+    check()
