@@ -83,6 +83,8 @@ def find_copies(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "tex
     # Sizes and largest ids only grow, so the last state of a class is its maximum.
     landed = spark.read.schema(CLASSES + ", batch int").parquet(f"{folder}/classes")
     classes = landed.groupBy("digest").agg(F.max("group_size").alias("group_size"), F.max("keep_id").alias("keep_id"))
+    # Stored, so that Spark can split the rows of one very common text over tasks when they meet their class.
+    classes = written(classes, "classes")
 
     hits = classes.where("group_size > 1").select("digest")
     keyed = texts.select("id", "text", digest(F.col("text")).alias("digest"))

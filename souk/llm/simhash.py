@@ -165,7 +165,8 @@ def _grouped(docs: DataFrame, words: int, bits: int, id_col: str, text_col: str)
                      "linked-fingerprints")
     firsts = linked.groupBy("component").agg(F.min("first").alias("group_first"))
     named = distinct.join(linked.join(firsts, "component").select("fingerprint", "group_first"), "fingerprint", "left")
-    named = named.select("fingerprint", F.coalesce("group_first", "first").alias("first"))
+    # Stored, so that Spark can split the rows of one very common fingerprint over tasks when they meet their group.
+    named = written(named.select("fingerprint", F.coalesce("group_first", "first").alias("first")), "named-fingerprints")
     return prints.join(named, "fingerprint")
 
 
