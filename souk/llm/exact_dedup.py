@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from souk.llm.rows import drop_rows
+from souk.llm.rows import drop_rows, may_be_in
 from souk.llm.scratch import new_folder, written
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -88,7 +88,7 @@ def find_copies(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "tex
 
     hits = classes.where("group_size > 1").select("digest")
     keyed = texts.select("id", "text", digest(F.col("text")).alias("digest"))
-    exact = keyed.join(hits, "digest", "left_semi").groupBy("digest", "text").agg(
+    exact = keyed.where(may_be_in(hits, "digest")(F.col("digest"))).join(hits, "digest", "left_semi").groupBy("digest", "text").agg(
         F.count("*").alias("group_size"), F.max("id").alias("keep_id"))
     checked = written(exact.select("digest", sha256(F.col("text")).alias("full"), "group_size", "keep_id"), "checked")
     shared = written(checked.groupBy("digest").count().where("count > 1").select("digest"), "shared-digests")

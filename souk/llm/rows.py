@@ -1,13 +1,46 @@
-"""Drop rows by id and text, where ids may be NULL or repeat."""
+"""Drop rows by id and text, where ids may be NULL or repeat, and sort out rows before a shuffle."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from souk.llm.scratch import written
 
 
+# Size of the bit set that stands for a table's keys: 8 MB, however many there are.
+FILTER_BITS = 1 << 26
+
+
+def may_be_in(keys: DataFrame, key: str) -> Callable[[Column], Column]:
+    """A test that is false only for values that are surely not in column ``key`` of ``keys``.
+
+    Texts whose digest it rules out need no shuffle to meet the table. With some hundred million keys the bits fill
+    up and it lets most rows pass, which costs the shuffle but no row.
+    """
+
+    def position(column: Column) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
+
+    at = position(F.col(key))
+    words = keys.select((at / 64).cast("long").alias("word"), F.expr("1L").alias("one"), (at % 64).cast("int").alias("bit"))
+    words = words.groupBy("word").agg(F.bit_or(F.expr("shiftleft(one, bit)")).alias("bits")).toArrow()
+    held = np.zeros(FILTER_BITS // 64, np.int64)
+    held[words["word"].to_numpy()] = words["bits"].to_numpy()
+
+    def test(positions: pa.Array) -> pa.Array:
+        at = positions.to_numpy()
+        return pa.array(held[at >> 6] >> (at & 63) & 1 == 1)
+
+    lookup = F.arrow_udf(test, T.BooleanType())
+    return lambda column: lookup(position(column))
+
+
 def drop_rows(docs: DataFrame, row_id: Column, digest: Column, decided: DataFrame) -> DataFrame:
     """``docs`` without the rows that ``decided`` rejects, and with one row of each id and text that it keeps.
 
@@ -19,9 +52,12 @@ def drop_rows(docs: DataFrame, row_id: Column, digest: Column, decided: DataFram
     pairs = written(pairs.where("__rows > 1 or not __kept"), "decided-rows")
     keyed = docs.select("*", row_id.cast("long").alias("__row_id"), digest.alias("__row_digest"))
     same = (F.col("__row_digest") == F.col("__digest")) & F.col("__row_id").eqNullSafe(F.col("__id"))
-    alone = keyed.join(pairs, same, "left_anti").select(docs.columns)
+    maybe = may_be_in(pairs, "__digest")(F.col("__row_digest"))
+    apart = keyed.withColumn("__maybe", maybe)
+    alone = apart.where("not __maybe").select(docs.columns).union(
+        apart.where("__maybe").join(pairs, same, "left_anti").select(docs.columns))
     repeated = pairs.where("__kept")
     if repeated.isEmpty():
         return alone
-    first = keyed.join(repeated, same, "left_semi").dropDuplicates(["__row_id", "__row_digest"])
+    first = apart.where("__maybe").join(repeated, same, "left_semi").dropDuplicates(["__row_id", "__row_digest"])
     return alone.union(first.select(docs.columns))

@@ -156,3 +156,13 @@ def test_vector_links_match_all_pairs(spark):
     want = {i: (int(near[place[i]].sum()) - 1, groups[i]) for i in place} | {r[0]: (0, r[0]) for r in rows if r[0] >= 2000}
     assert found == want
     assert sum(n for n, _ in want.values()) > 100
+
+
+def test_bit_set_rules_out_only_absent_keys(spark):
+    from souk.llm.rows import may_be_in
+
+    rows = spark.range(20_000).selectExpr("id", "unhex(sha2(string(id), 256)) as digest")
+    keys = rows.where("id % 10 = 0")
+    passed = {r.id for r in rows.where(may_be_in(keys, "digest")(rows.digest)).collect()}
+    assert passed >= set(range(0, 20_000, 10)) and len(passed) < 2100
+    assert rows.where(may_be_in(keys.limit(0), "digest")(rows.digest)).count() == 0
