@@ -80,9 +80,11 @@ def trade_in_order(t: Tables, log: DataFrame, changes: DataFrame) -> Result:
                   order_lines=orders.order_lines.join(gone, "checkout_id", "left_anti").select(t.order_lines.columns))
 
 
-def without_early_reviews(t: Tables, log: DataFrame, accepted: DataFrame) -> DataFrame:
+def without_early_reviews(t: Tables, log: DataFrame, accepted: DataFrame | None = None) -> DataFrame:
     """The log without new reviews sent before their purchase was paid; ``t`` is the state before settlement."""
     pair = ["user_id", "product_id"]
+    if accepted is None:
+        accepted = M.match_payments(t, log).where("outcome = 'accepted'")
     paid = accepted.select("checkout_id", F.col("seq").alias("paid_seq"))
     buyers = t.checkouts.select(F.col("id").alias("checkout_id"), "user_id")
     first = t.order_lines.select("checkout_id", "product_id").join(paid, "checkout_id").join(
