@@ -12,8 +12,9 @@ from souk.sources.tables import Tables
 def first_per_key(df: DataFrame, keys: list[str], eligible: Column, name: str = "first_seq") -> DataFrame:
     """Attach the lowest seq among eligible rows of each key (NULL when none).
 
-    A grouped ``min`` combines partially in every task before the shuffle,
-    so a key holding a large share of the calls costs no more than others.
+    A grouped ``min`` combines partially in every task before its shuffle. The
+    join back brings all rows of a key to one task unless Spark broadcasts the
+    minima or splits the skewed side.
     """
     firsts = df.where(eligible).groupBy(*keys).agg(F.min("seq").alias(name))
     return df.join(firsts, keys, "left")
