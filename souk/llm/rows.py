@@ -13,8 +13,9 @@ from pyspark.sql import types as T
 from souk.llm.scratch import written
 
 
-# Size of the bit set that stands for a table's keys: 8 MB, however many there are.
+# Largest size of the bit set that stands for a table's keys: 8 MB, however many there are.
 FILTER_BITS = 1 << 26
+BITS_PER_KEY = 16
 
 
 def may_be_in(keys: DataFrame, key: str) -> Callable[[Column], Column]:
@@ -24,13 +25,15 @@ def may_be_in(keys: DataFrame, key: str) -> Callable[[Column], Column]:
     up and it lets most rows pass, which costs the shuffle but no row.
     """
 
+    size = min(FILTER_BITS, 1 << max(10, (BITS_PER_KEY * keys.count()).bit_length()))
+
     def position(column: Column) -> Column:
-        return F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
+        return F.pmod(F.xxhash64(column), F.lit(size))
 
     at = position(F.col(key))
     words = keys.select((at / 64).cast("long").alias("word"), F.expr("1L").alias("one"), (at % 64).cast("int").alias("bit"))
     words = words.groupBy("word").agg(F.bit_or(F.expr("shiftleft(one, bit)")).alias("bits")).toArrow()
-    held = np.zeros(FILTER_BITS // 64, np.int64)
+    held = np.zeros(size // 64, np.int64)
     held[words["word"].to_numpy()] = words["bits"].to_numpy()
 
     def test(positions: pa.Array) -> pa.Array:
