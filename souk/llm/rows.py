@@ -5,10 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from souk.llm.scratch import written
 
@@ -31,17 +29,19 @@ def may_be_in(keys: DataFrame, key: str) -> Callable[[Column], Column]:
         return F.pmod(F.xxhash64(column), F.lit(size))
 
     at = position(F.col(key))
-    words = keys.select((at / 64).cast("long").alias("word"), F.expr("1L").alias("one"), (at % 64).cast("int").alias("bit"))
+    words = keys.select(F.floor(at / 64).alias("word"), F.expr("1L").alias("one"), (at % 64).cast("int").alias("bit"))
     words = words.groupBy("word").agg(F.bit_or(F.expr("shiftleft(one, bit)")).alias("bits")).toArrow()
-    held = np.zeros(size // 64, np.int64)
+    held = np.zeros(size // 64, "<i8")
     held[words["word"].to_numpy()] = words["bits"].to_numpy()
+    # Kept as bytes in the plan, so that looking a bit up takes no Python worker.
+    packed = F.lit(held.tobytes())
 
-    def test(positions: pa.Array) -> pa.Array:
-        at = positions.to_numpy()
-        return pa.array(held[at >> 6] >> (at & 63) & 1 == 1)
+    def test(column: Column) -> Column:
+        at = position(column)
+        byte = F.conv(F.hex(F.substr(packed, (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+        return F.floor(byte / F.pow(F.lit(2), at % 8)) % 2 == 1
 
-    lookup = F.arrow_udf(test, T.BooleanType())
-    return lambda column: lookup(position(column))
+    return test
 
 
 def drop_rows(docs: DataFrame, row_id: Column, digest: Column, decided: DataFrame) -> DataFrame:

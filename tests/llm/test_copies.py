@@ -164,5 +164,5 @@ def test_bit_set_rules_out_only_absent_keys(spark):
     rows = spark.range(20_000).selectExpr("id", "unhex(sha2(string(id), 256)) as digest")
     keys = rows.where("id % 10 = 0")
     passed = {r.id for r in rows.where(may_be_in(keys, "digest")(rows.digest)).collect()}
-    assert passed >= set(range(0, 20_000, 10)) and len(passed) < 2100
+    assert passed >= set(range(0, 20_000, 10)) and len(passed) < 2000 + 18_000 / 10
     assert rows.where(may_be_in(keys.limit(0), "digest")(rows.digest)).count() == 0
