@@ -19,12 +19,10 @@ An empty table gives an empty result.
 from __future__ import annotations
 
 from collections.abc import Callable
+from string import ascii_lowercase, ascii_uppercase
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from souk.llm.rows import drop_rows, may_be_in
 from souk.llm.scratch import new_folder, written
@@ -33,10 +31,14 @@ STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreP
 CLASSES = "digest binary, group_size long, keep_id long, locator string"
 
 
-@F.arrow_udf(T.StringType())
-def ascii_lower(texts: pa.Array) -> pa.Array:
-    """Lower-case A-Z only; NULL becomes empty."""
-    return pc.fill_null(pc.ascii_lower(texts), "")
+def ascii_lower(text: Column) -> Column:
+    """Lower-case A-Z only; NULL becomes empty.
+
+    ``lower`` is the faster way, but right only for texts whose letters are all ASCII.
+    """
+    text = F.coalesce(text, F.lit(""))
+    is_ascii = F.octet_length(text) == F.char_length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
 
 
 def sha256(text: Column) -> Column:

@@ -49,6 +49,13 @@ def test_exact_copies_ignore_ascii_case_only(spark):
     assert exact_dedup.find_copies(docs_of(spark, [])).count() == 0
 
 
+def test_lower_casing_leaves_all_but_a_to_z(spark):
+    texts = [None, "", "AbZ [`{@", "\x00A\x7f", "ÀÉ İΣ K ABC", "\U0001f600 Q\n", "ǅ ẞ Z"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = [r.t for r in rows.select("i", exact_dedup.ascii_lower(F.col("t")).alias("t")).orderBy("i").collect()]
+    assert got == ["".join(c.lower() if c.isascii() else c for c in t or "") for t in texts]
+
+
 @pytest.mark.parametrize("drop, kept_id", [(exact_dedup.drop_copies, 9), (simhash.drop_near_duplicates, 5)])
 def test_one_row_of_each_text_stays_where_ids_repeat_or_are_null(spark, drop, kept_id):
     a, b, c, d, e = ("red green blue", "one two three four", "sun moon", "north south", "salt and pepper")
