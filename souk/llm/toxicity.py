@@ -27,7 +27,9 @@ from pyspark.sql import functions as F
 TRAINING_ROWS = 4000
 BUCKETS = 1 << 18
 DIMENSIONS = 8
-STEPS = 40
+STEPS = 100
+# Spread of the random part of an embedding's start, as a share of the spread that class frequencies give it.
+RANDOM_START = 0.1
 # Buckets seen in fewer training texts are left out: they say more about those texts than about the class.
 LEAST_TEXTS = 4
 WORDS_KEPT = 400_000
@@ -81,10 +83,19 @@ def _evidence(rows: np.ndarray, columns: np.ndarray, toxic: np.ndarray, size: in
 
 
 def train(texts: list[str], labels: np.ndarray) -> ToxicityModel:
+    """Fit a model to texts and their 0/1 labels; both classes weigh the same."""
+    used, embedding, layer, bias = train_embeddings(texts, labels)
+    weights = np.zeros(BUCKETS, np.float32)
+    weights[used] = embedding @ layer
+    return ToxicityModel(weights, bias)
+
+
+def train_embeddings(texts: list[str], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
     """Fit embeddings and softmax layer together by gradient descent with momentum.
 
-    Embeddings start along one direction, as far as their bucket's frequencies
-    in both classes differ. Both classes weigh the same.
+    Returns the buckets that have an embedding, their embeddings, the layer's
+    weights and its bias. An embedding starts at random in all dimensions, moved
+    along the layer as far as its bucket's frequencies in both classes differ.
     """
     rows, buckets, shares = _bags(texts)
     texts_with = np.bincount(buckets, minlength=BUCKETS)
@@ -101,13 +112,15 @@ def train(texts: list[str], labels: np.ndarray) -> ToxicityModel:
     toxic = labels == 1
     weight = np.where(toxic, 0.5 / toxic.sum(), 0.5 / (~toxic).sum())
     # Two-class softmax: only the difference between both classes' weights and biases matters.
-    layer = np.random.default_rng(0).normal(size=DIMENSIONS)
+    rng = np.random.default_rng(0)
+    layer = rng.normal(size=DIMENSIONS)
     layer /= np.linalg.norm(layer)
     evidence = _evidence(rows, columns, toxic, len(used))
     start = np.bincount(rows, values * evidence[columns], len(texts))
     middle = (np.median(start[toxic]) + np.median(start[~toxic])) / 2
     scale = 2 / max(np.abs(start - middle).mean(), 1e-12)
     embedding, bias = np.outer(evidence * scale, layer), -middle * scale
+    embedding += rng.normal(scale=RANDOM_START * np.std(evidence * scale), size=embedding.shape)
     speed = [np.zeros_like(embedding), np.zeros_like(layer), 0.0]
     for _ in range(STEPS):
         logits = np.bincount(rows, values * (embedding @ layer)[columns], len(texts)) + bias
@@ -116,9 +129,7 @@ def train(texts: list[str], labels: np.ndarray) -> ToxicityModel:
         slopes = np.outer(pull, layer), pull @ embedding, error.sum()
         speed = [0.9 * v + g for v, g in zip(speed, slopes)]
         embedding, layer, bias = embedding - 3 * speed[0], layer - 0.02 * speed[1], bias - 0.3 * speed[2]
-    weights = np.zeros(BUCKETS, np.float32)
-    weights[used] = gain * rarity * (embedding @ layer)
-    return ToxicityModel(weights, float(bias))
+    return used, embedding * (gain * rarity)[:, None], layer, float(bias)
 
 
 def fit(labelled: DataFrame, docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",

@@ -193,6 +193,19 @@ def test_toxicity_knows_unseen_misspellings(spark):
     assert scores[40] == scores[41]
 
 
+def test_toxicity_trains_embeddings_in_all_dimensions_with_the_layer():
+    # Made-up texts: every third one holds an invented insult.
+    texts = [f"plain words number {i % 7} here" + " grubbler" * (i % 3 == 0) for i in range(60)]
+    used, embedding, layer, bias = toxicity.train_embeddings(texts, np.array([int(i % 3 == 0) for i in range(60)]))
+    assert embedding.shape == (len(used), toxicity.DIMENSIONS) and np.isfinite(bias)
+    assert np.linalg.matrix_rank(embedding) == toxicity.DIMENSIONS
+    start = np.random.default_rng(0).normal(size=toxicity.DIMENSIONS)
+    assert abs(start @ layer) < (1 - 1e-9) * np.linalg.norm(start) * np.linalg.norm(layer)  # the layer turned
+    place = {bucket: i for i, bucket in enumerate(used)}
+    insult = [embedding[place[b]] @ layer for b in toxicity.subwords("grubbler")]
+    assert min(insult) > 0
+
+
 def test_word_encoding_equals_the_library_on_letters_that_change(tokenizer_file):
     path = tokenizer_file("word_bpe_49k.json")
     encoder, tokenizer = TextEncoder(read_spec(path)), Tokenizer.from_file(path)
