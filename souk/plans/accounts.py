@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from souk.operators import account_merge
 from souk.operators import accounts as A
 from souk.operators import cleaning
 from souk.operators import quality as Q
@@ -45,6 +46,13 @@ def clean_snapshot(spark: SparkSession, path: str) -> DataFrame:
     return cleaned.report
 
 
+def merge_accounts(spark: SparkSession, path: str) -> DataFrame:
+    """Write the tables with merged accounts, and the people to decide on by hand, to a run folder; list the merges."""
+    merged = account_merge.merge_accounts(load_tables(spark, path, account_merge.TABLES))
+    write_tables({name: merged[name] for name in merged if name != merged.main}, run_folder(spark, "merged-accounts"))
+    return merged.report
+
+
 def assign_payout_accounts(spark: SparkSession, path: str) -> DataFrame:
     """Bank verification calls with the gateway's answers, and the bank details they give each store."""
     t = load_tables(spark, path, ["api_calls", "sellers", "users", "account_resolutions"])

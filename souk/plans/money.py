@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from souk.operators import bookkeeping, money_flow
+from souk.operators import bookkeeping, money_flow, sales
 from souk.operators import payouts as P
 from souk.operators import settlement as M
 from souk.sources.tables import load_tables, table_path
@@ -43,6 +43,23 @@ def bought_together(spark: SparkSession, path: str) -> DataFrame:
     return bookkeeping.bought_together(load_tables(spark, path, ["checkouts", "order_lines"]))
 
 
+def recommend_products(spark: SparkSession, path: str) -> DataFrame:
+    return sales.recommend_products(load_tables(spark, path, ["checkouts", "order_lines", "products"]))
+
+
+def audit_checkouts(spark: SparkSession, path: str) -> DataFrame:
+    return sales.audit_checkouts(load_tables(spark, path, ["checkouts", "order_lines"]))
+
+
+def buyer_cohorts(spark: SparkSession, path: str) -> DataFrame:
+    return sales.buyer_cohorts(load_tables(spark, path, ["checkouts"]))
+
+
+def category_sales(spark: SparkSession, path: str) -> DataFrame:
+    return sales.category_sales(
+        load_tables(spark, path, ["checkouts", "order_lines", "product_categories", "categories"]))
+
+
 def settle_payments(spark: SparkSession, path: str) -> DataFrame:
     return M.settle_payments(load_tables(spark, path, _SETTLE), persist=False).report
 
