@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 TRAINING_ROWS = 4000
 BUCKETS = 1 << 18
 DIMENSIONS = 8
-STEPS = 100
+STEPS = 40
 # Spread of the random part of an embedding's start, as a share of the spread that class frequencies give it.
 RANDOM_START = 0.1
 # Buckets seen in fewer training texts are left out: they say more about those texts than about the class.
