@@ -52,6 +52,16 @@ def test_webhook_stream_loses_and_repeats_nothing(spark, sf0001, folders):
     assert got == spark_rows(payments.payment_events(t.api_calls, jobs.WEBHOOK_SECRET))
 
 
+def test_webhook_stream_reads_a_log_of_many_part_files(spark, folders):
+    source, _ = folders
+    # Made up for the test: unsigned calls.
+    log = frame(spark, "api_calls", [call(seq, "POST /payments/webhook", {"event": "x"}) for seq in (1, 2)])
+    log.repartition(2).write.parquet(f"{source}/api_calls.parquet")
+    log.write.parquet(f"{source}/other.parquet")
+    got = jobs.payment_event_stream(spark, source).collect()
+    assert sorted((r.call_id, r.outcome) for r in got) == [("call-1", "bad_signature"), ("call-2", "bad_signature")]
+
+
 def test_settlement_stream_equals_the_batch_form(spark, sf001, folders):
     source, out = folders
     t = load_tables(spark, sf001, jobs._SETTLE)
