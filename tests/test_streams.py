@@ -78,6 +78,22 @@ def test_settlement_stream_equals_the_batch_form(spark, sf001, folders):
     assert spark_rows(read_batches(spark, out, "outbox").drop("batch_id")) == spark_rows(want["outbox"])
 
 
+def test_settlement_stream_reads_a_log_of_many_part_files(spark, folders):
+    source, _ = folders
+    # Made up for the test: one payment for each of two checkouts.
+    def paid(n: int) -> dict:
+        return {"status": "success", "currency": "NGN", "reference": f"r{n}", "amount": 1000, "metadata": {"checkoutId": f"o{n}"}}
+
+    t = tables(spark, users=[{"id": "u1", "email": "u1@shop.example"}], products=[{"id": "p1", "stock_quantity": 5}],
+               checkouts=[{"id": f"o{n}", "user_id": "u1", "total_amount": "10.00", "gateway_reference": f"r{n}"} for n in (1, 2)],
+               order_lines=[{"id": f"l{n}", "checkout_id": f"o{n}", "product_id": "p1", "seller_id": "s1", "quantity": 1,
+                             "subtotal": "10.00", "commission_amount": "1.00", "seller_earning": "9.00"} for n in (1, 2)],
+               api_calls=[call(n, "GATEWAY transaction.verify", paid(n)) for n in (1, 2)])
+    for name in jobs._SETTLE:
+        t[name].repartition(2).write.parquet(f"{source}/{name}.parquet")
+    assert sorted(r.checkout_id for r in jobs.settlement_stream(spark, source).collect()) == ["o1", "o2"]
+
+
 def test_an_earlier_payment_that_arrives_later_corrects_the_settlement(spark, folders):
     source, out = folders
     t = tables(spark, users=[{"id": "u1", "email": "u1@shop.example"}],
