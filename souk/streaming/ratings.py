@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from souk.operators.catalog import rating_of, rating_totals
 from souk.operators.reviews import rating_deltas
-from souk.streaming.runtime import batch_writer, file_stream, run_folder, run_to_end
+from souk.streaming.runtime import SLICE_FILES, batch_writer, file_stream, run_folder, run_to_end
 
 CHANGE_SCHEMA = (
     "call_id string, seq long, received_at timestamp, op string, review_id string, product_id string, "
@@ -23,10 +23,11 @@ CHANGE_SCHEMA = (
 )
 
 
-def rating_stream(spark: SparkSession, reviews: DataFrame, change_folder: str, out: str | None = None) -> str:
+def rating_stream(spark: SparkSession, reviews: DataFrame, change_folder: str, out: str | None = None,
+                  files_per_batch: int = SLICE_FILES) -> str:
     """Run the rating stream over staged change files; returns the run folder (updates under ``ratings``)."""
     out = out or run_folder(spark, "ratings")
-    changes = file_stream(spark, change_folder, CHANGE_SCHEMA)
+    changes = file_stream(spark, change_folder, CHANGE_SCHEMA, files_per_batch)
     running = rating_deltas(changes).groupBy("product_id").agg(
         F.sum("d_sum").alias("d_sum"), F.sum("d_count").alias("d_count")
     )

@@ -12,7 +12,7 @@ from souk.sources.calls import call_log_summary
 from souk.sources.tables import load_tables
 from souk.streaming import calls as ingest
 from souk.streaming import escrow, payments
-from souk.streaming.runtime import read_batches
+from souk.streaming.runtime import SLICE_FILES, read_batches, stage_in_order
 from tests.builders import call, frame, tables
 from tests.oracle import spark_rows
 
@@ -114,6 +114,15 @@ def test_an_earlier_payment_that_arrives_later_corrects_the_settlement(spark, fo
         ("call-20", "already_processed"), ("call-30", "already_processed")}
 
 
+def test_a_staged_slice_is_one_micro_batch_however_many_tasks_made_the_table(spark, folders):
+    source, _ = folders
+    stage_in_order(spark.range(4000).withColumnRenamed("id", "seq").repartition(3 * SLICE_FILES), source, "seq", parts=2)
+    first, second = (spark.read.parquet(f"{source}/part-000{i}") for i in range(2))
+    assert max(len(first.inputFiles()), len(second.inputFiles())) <= SLICE_FILES
+    first, second = (sorted(r.seq for r in part.collect()) for part in (first, second))
+    assert first + second == list(range(4000))
+
+
 def test_call_ingest_stream_equals_batch_summary(spark, sf0001, folders):
     source, out = folders
     t = load_tables(spark, sf0001, ["api_calls"])
