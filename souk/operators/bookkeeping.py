@@ -10,6 +10,8 @@ from souk.sources.tables import Tables
 
 BALANCE = "decimal(22,2)"
 RELATED_PRODUCTS = 10
+# Order lines per task when the products of a basket are paired.
+PAIRED_LINES = 100_000
 
 
 def unsettled_payments(t: Tables) -> DataFrame:
@@ -61,10 +63,14 @@ def bought_together(t: Tables, limit: int = RELATED_PRODUCTS) -> DataFrame:
     """For every product, the products most often bought in the same paid checkout.
 
     Each pair is counted once, in one order, and summed inside each task before
-    it is shuffled; ranking then sees both orders.
+    it is shuffled; ranking then sees both orders. Lines are dealt out to tasks
+    by their number, as a task that pairs them holds far more than it reads.
     """
     paid = t.checkouts.where("payment_status = 'paid'").select(F.col("id").alias("checkout_id"))
-    baskets = t.order_lines.select("checkout_id", "product_id").join(paid, "checkout_id", "left_semi").distinct()
+    tasks = max(int(t.order_lines.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+                -(-t.order_lines.count() // PAIRED_LINES))
+    lines = t.order_lines.select("checkout_id", "product_id").repartition(tasks, "checkout_id")
+    baskets = lines.join(paid, "checkout_id", "left_semi").distinct()
     other = baskets.withColumnRenamed("product_id", "related_id")
     pairs = baskets.join(other, "checkout_id").where("product_id < related_id").groupBy(
         "product_id", "related_id").agg(F.count("*").alias("together"))

@@ -13,6 +13,7 @@ from souk.operators import accounts, assets, bookkeeping
 from souk.plans import content, money
 from souk.sources.schemas import SCHEMAS
 from souk.sources.tables import Tables, load_tables
+from tests.builders import tables
 
 
 def test_a_body_is_exactly_one_json_value(spark):
@@ -91,3 +92,13 @@ def test_bank_details_come_from_the_answer_to_the_call(spark):
         "c1": ("verified", "A Seller"), "c2": ("unresolved_account", None), "c3": ("no_store", None)}
     stored = {r.id: r.gateway_recipient_code for r in result["sellers"].select("id", F.col("gateway_recipient_code")).collect()}
     assert stored == {"s1": "R1", "s2": None}
+
+
+def test_more_lines_are_paired_in_more_tasks(spark, monkeypatch, capsys):
+    monkeypatch.setattr(bookkeeping, "PAIRED_LINES", 1)
+    t = tables(spark, checkouts=[{"id": f"c{n}", "payment_status": "paid"} for n in range(10)],
+               order_lines=[{"id": f"l{n}{p}", "checkout_id": f"c{n}", "product_id": p} for n in range(10) for p in "ab"])
+    related = bookkeeping.bought_together(t)
+    related.explain()
+    assert ", 20), REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert sorted(map(tuple, related.collect())) == [("a", 1, "b", 10), ("b", 1, "a", 10)]
