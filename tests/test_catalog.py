@@ -2,6 +2,7 @@ import pytest
 
 from souk.operators import catalog as C
 from souk.plans import catalog as jobs
+from tests.builders import tables
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -25,3 +26,16 @@ def test_catalog_matches_sql(spark, sf001, job, sql):
 
 def test_purchase_history_matches_sql(spark, sf001):
     assert_same(jobs.purchase_history(spark, sf001), duck(sf001), C.PURCHASE_HISTORY_SQL)
+
+
+def test_purchases_meet_reviews_before_they_carry_product_names(spark, capsys):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        C.purchase_history(tables(spark)).explain()
+    finally:
+        spark.conf.set(setting, before)
+    plan = capsys.readouterr().out
+    # The plan is printed from its last step to its first.
+    assert 0 < plan.index("hashpartitioning(product_id") < plan.index("hashpartitioning(user_id")
