@@ -5,12 +5,13 @@ import re
 
 import pyarrow.parquet as pq
 
+from souk.operators import cleaning
 from souk.operators import quality as Q
 from souk.operators.cleaning import REFERENCES, TABLES, clean_snapshot
 from souk.plans import catalog
 from souk.sources.schemas import REQUIRED
 from souk.sources.tables import load_tables
-from tests.builders import rows_of, tables
+from tests.builders import frame, rows_of, tables
 
 
 def broken(table, row):
@@ -89,3 +90,18 @@ def test_a_review_changes_from_the_rating_it_had(spark, sf001):
         assert c.old_rating == stored.get(c.review_id)
         stored[c.review_id] = c.new_rating
     assert len({c.call_id for c in changes}) == len(changes) > 0
+
+
+def test_whole_rows_are_judged_without_a_shuffle(spark, monkeypatch, capsys):
+    plans, store = {}, cleaning.stored
+
+    def explained(df, name):
+        df.explain()
+        plans[name] = capsys.readouterr().out
+        return store(df, name)
+
+    monkeypatch.setattr(cleaning, "stored", explained)
+    t = tables(spark, order_lines=[{"id": "l1", "checkout_id": "c1"}]).replace(blog_categories=frame(spark, "blog_categories", []))
+    lost = cleaning.clean_snapshot(t).report
+    assert [r.row_key for r in lost.collect()] == ["l1"]
+    assert "hashpartitioning" not in plans["judged-order_lines"]
