@@ -42,6 +42,16 @@ def test_word_by_word_encoding_equals_the_library(tokenizer_file, name):
         assert np.frombuffer(ids, "<u4").tolist() == library_ids(tokenizer_file(name), text)
 
 
+def test_words_of_a_large_vocabulary_are_encoded_once(tokenizer_file, monkeypatch):
+    encoder = TextEncoder(read_spec(tokenizer_file("word_bpe_49k.json")))
+    letters = str.maketrans("0123456789", "abcdefghij")
+    words = [str(i).translate(letters) for i in range(350_000)]
+    texts = [" ".join(words[i:i + 1000]) for i in range(0, len(words), 1000)]
+    first = list(encoder.encode(texts))
+    monkeypatch.setattr(encoder, "_learn", lambda new: pytest.fail(f"{len(new)} words were forgotten"))
+    assert list(encoder.encode(texts)) == first
+
+
 def test_byte_pair_codec_equals_the_library(spark, tokenizer_file):
     path = tokenizer_file("byte_bpe_50k.json")
     ids = docs_of(spark, ODD_TEXTS).select("doc_id", "text", bpe.encode("text", path).alias("own"))
