@@ -218,6 +218,19 @@ def test_replay_equals_calls_applied_one_at_a_time(spark, tmp_path, seed):
     assert {c["payment_status"] for i, c in shop.checkouts.items() if len(i) > 3} == {"paid", "pending"}
 
 
+def test_stored_calls_are_not_parsed_again(spark, tmp_path):
+    rows = [call(1, K.CHECKOUT_CANCEL, {"checkoutId": "o1"}), call(2, K.CHECKOUT_CANCEL, "no json"),
+            call(3, K.CHECKOUT_CANCEL, None), call(4, K.PRODUCT_EDIT, {"id": "p1"})]
+    log = frame(spark, "api_calls", rows + rows[:2])
+    K.distinct_calls(log).write.parquet(str(tmp_path / "calls"))
+    found = K.distinct_calls(spark.read.parquet(str(tmp_path / "calls")), K.CHECKOUT_CANCEL)
+    expected = K.distinct_calls(log, K.CHECKOUT_CANCEL)
+    assert found.columns == expected.columns
+    assert [rows_of(df.selectExpr("call_id", "coalesce(to_json(v), '') AS v"), "call_id", "v") for df in (found, expected)] \
+        == [[("call-1", '{"checkoutId":"o1"}'), ("call-2", ""), ("call-3", "")]] * 2
+    assert "parse_json" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_daily_balances_equal_the_walk(spark):
     rows = shop_rows()
     shop = Shop(rows)

@@ -36,6 +36,13 @@ def test_sum_before_matches_brute_force(spark):
         assert got[seq] == expect, seq
 
 
+def test_input_is_read_at_most_twice(spark, tmp_path):
+    spark.createDataFrame(_rows(), "k string, seq long, x int").write.parquet(str(tmp_path / "rows"))
+    df = spark.read.parquet(str(tmp_path / "rows"))
+    for out in (last_before(df, "k", "seq", F.col("x"), "prev"), sum_before(df, "k", "seq", {"total": F.col("x")})):
+        assert out._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 2
+
+
 def test_global_rank_is_dense_and_ordered(spark):
     from souk.functions.keys import global_rank
 
